@@ -43,11 +43,9 @@ def _text_schema(fields: Sequence[str]) -> T.StructType:
 
 
 def message_text(value: Column, value_type: T.DataType) -> tuple[Column, Column]:
-    """The body as text, and whether it is valid UTF-8 (binary bodies)."""
-    if isinstance(value_type, T.BinaryType):
-        text = value.cast("string")
-        return text, F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    return value.cast("string"), value.isNotNull()
+    """The body as text, and whether it is valid UTF-8 text (null is not)."""
+    text = value.cast("string")
+    return text, F.coalesce(F.is_valid_utf8(text), F.lit(False))
 
 
 def parse_messages(
