@@ -64,7 +64,10 @@ def parse_messages(
         _text_schema(list(kinds)),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
     )
-    with_parsed = df.withColumn("_parsed", F.when(utf8, parsed))
+    # JSON parsing dominates decoding. The parsed struct is produced by a
+    # one-row generator so that filters on ``kept`` are not pushed below it,
+    # which would copy the parse into the filter and run it twice per row.
+    with_parsed = df.select(*df.columns, F.inline(F.array(F.struct(F.when(utf8, parsed).alias("_parsed")))))
     kept = F.coalesce(F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull(), F.lit(False))
     fields = [
         F.when(F.col("kept"), _CONVERT[kind](F.col(f"_parsed.{name}"))).alias(name) for name, kind in kinds.items()
