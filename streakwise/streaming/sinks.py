@@ -78,20 +78,22 @@ def session_messages(sessions: DataFrame) -> DataFrame:
     return encode_rows(sessions, "yyyy-MM-dd HH:mm:ss.SSS")
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:  # nothing stored yet
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
+TOP_SCHEMA = (
+    "pu_location int, do_location int, session_start timestamp, session_end timestamp, "
+    "session_duration_minutes double, trip_count bigint, total_passengers int, total_distance double, "
+    "total_tips double, streak_rank bigint"
+)
+PAIR_SCHEMA = TOP_SCHEMA.rsplit(",", 1)[0]
+
 
+def create_versions(spark: SparkSession, path: str, schema: str) -> None:
+    """Make sure the versioned table's folder exists (an empty append creates it)."""
+    spark.createDataFrame([], f"{schema}, {VERSION} bigint").write.mode("append").parquet(path)
 
-def stored_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+
+def stored_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The latest stored version (below ``before`` if given), without its version column."""
-    stored = _versions(spark, path)
-    if stored is None:
-        return None
+    stored = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(path)
     if before is not None:
         stored = stored.where(F.col(VERSION) < before)
     latest = stored.agg(F.max(VERSION)).first()[0]
@@ -114,7 +116,7 @@ def _merge_top(sink: TopStreaksSink):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emitted = batch.drop("avg_tip")
-        previous = stored_version(spark, sink.path, before=batch_id)
+        previous = stored_version(spark, sink.path, TOP_SCHEMA, before=batch_id)
         candidates = emitted if previous is None else emitted.unionByName(previous.drop("streak_rank"))
         best = top_k(candidates, T.streak_order(), sink.k, "streak_rank").select(*T.RANKED_COLUMNS)
         _write_version(best, sink.path, batch_id)
@@ -126,7 +128,7 @@ def _merge_pairs(sink: PairBestSink):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emitted = batch.drop("avg_tip")
-        previous = stored_version(spark, sink.path, before=batch_id)
+        previous = stored_version(spark, sink.path, PAIR_SCHEMA, before=batch_id)
         candidates = emitted if previous is None else emitted.unionByName(previous)
         best = best_per_key(
             candidates, T.KEY_NAMES, [F.col("session_duration_minutes"), -epoch_millis("session_start")]
@@ -203,7 +205,9 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
     if isinstance(sink, LandingSink):
         return writer.foreachBatch(_land(sink)).start()
     if isinstance(sink, TopStreaksSink):
+        create_versions(sessions.sparkSession, sink.path, TOP_SCHEMA)
         return writer.foreachBatch(_merge_top(sink)).start()
     if isinstance(sink, PairBestSink):
+        create_versions(sessions.sparkSession, sink.path, PAIR_SCHEMA)
         return writer.foreachBatch(_merge_pairs(sink)).start()
     raise TypeError(f"unknown sink {sink!r}")
