@@ -101,8 +101,10 @@ def prepare_trips(df: DataFrame) -> DataFrame:
 
 def trip_sessions(df: DataFrame, *, whole_minutes: bool = False, revenue: bool = False) -> DataFrame:
     """Sessions of trips per directed zone pair, 5-minute gap on drop-off time."""
+    # rows without a drop-off have no event time; filtering the stored column
+    # lets the Parquet reader skip them
     return sessionize(
-        prepare_trips(df),
+        prepare_trips(df.where(F.col("lpep_dropoff_datetime").isNotNull())),
         KEYS,
         "lpep_dropoff_datetime",
         SESSION_GAP_MS,
