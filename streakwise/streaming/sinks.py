@@ -30,6 +30,9 @@ from streakwise.operators.ranking import best_per_key, top_k
 from streakwise.sources import landing
 
 VERSION = "version"
+# Merge each micro-batch's rows into sessions within a task before the
+# shuffle, so a hot zone pair sends a few partial sessions instead of every row.
+LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @dataclass(frozen=True)
@@ -172,18 +175,25 @@ def start(
     ``state_partitions`` sets the number of state-store partitions (and the
     shuffle width of every micro-batch). It is fixed by the checkpoint at the
     query's first start, so choose it for the key space and throughput; by
-    default the session's ``spark.sql.shuffle.partitions`` is used.
+    default the session's ``spark.sql.shuffle.partitions`` is used. Sessions
+    are merged within each task before the shuffle (see ``LOCAL_MERGE``).
     """
     spark = sessions.sparkSession
-    if state_partitions is None:
-        return _start(sessions, sink, checkpoint, query_name, trigger)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {LOCAL_MERGE: "true"}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         # the query clones the session's settings when it starts
         return _start(sessions, sink, checkpoint, query_name, trigger)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> StreamingQuery:

@@ -16,8 +16,9 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for f in sorted(os.listdir(tables_dir)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
-    df = con.execute(sql).fetchdf()
-    return list(df.columns), [tuple(_plain(x) for x in r) for r in df.itertuples(index=False)]
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, [tuple(_plain(x) for x in r) for r in cursor.fetchall()]
 
 
 def _plain(v):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streakwise.plans import event_sessions as E
+from streakwise.plans import streak_reports as R
 from streakwise.plans import trip_profile as P
 from streakwise.plans import trip_sessions as S
 from tests.helpers import assert_matches_sql
@@ -23,6 +24,8 @@ CASES = [
     (P.trip_table_shape, P.TRIP_TABLE_SHAPE_SQL),
     (P.trip_column_types, P.TRIP_COLUMN_TYPES_SQL),
     (P.trip_describe, P.TRIP_DESCRIBE_SQL),
+    (R.streak_length_bands, R.STREAK_LENGTH_BANDS_SQL),
+    (R.daily_longest_streaks, R.DAILY_LONGEST_STREAKS_SQL),
 ]
 
 
