@@ -118,8 +118,9 @@ class TripFileReport:
 def explore_trip_files(spark: SparkSession, path: Paths) -> TripFileReport:
     """Profile raw trip files: shape, columns, five trips, types and statistics.
 
-    Shapes and the header of the first file are computed now and logged; the
-    statistics cover the numeric trip columns over all data lines of all files.
+    File and row totals and the first file's header are computed now and
+    logged; the other parts are DataFrames. The statistics cover the numeric
+    trip columns over all data lines of all files.
     """
     shapes = csv_table_shape(spark, path)
     first = first_file(spark, path)
@@ -133,10 +134,8 @@ def explore_trip_files(spark: SparkSession, path: Paths) -> TripFileReport:
         column_types=profile.column_types(trips_df),
         statistics=profile.describe(trips_df, NUMERIC_TRIP_COLUMNS),
     )
-    for r in shapes.collect():
-        log.info("%s: %d rows x %d columns, %d trip columns", r.file_name, r.row_count, r.column_count,
-                 r.selected_columns)
-    log.info("columns of %s: %s", os.path.basename(first), names)
+    totals = shapes.agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows")).first()
+    log.info("%d files, %d rows; columns of %s: %s", totals.files, totals.rows or 0, os.path.basename(first), names)
     return report
 
 
