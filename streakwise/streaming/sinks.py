@@ -128,7 +128,7 @@ def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _merge_top(sink: TopStreaksSink):
+def merge_top_streaks(sink: TopStreaksSink):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emitted = batch.drop("avg_tip")
@@ -140,7 +140,7 @@ def _merge_top(sink: TopStreaksSink):
     return merge
 
 
-def _merge_pairs(sink: PairBestSink):
+def merge_pair_best(sink: PairBestSink):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emitted = batch.drop("avg_tip")
@@ -154,7 +154,7 @@ def _merge_pairs(sink: PairBestSink):
     return merge
 
 
-def _land(sink: LandingSink):
+def land_batch(sink: LandingSink):
     def write(batch: DataFrame, batch_id: int) -> None:
         landing.replace_batch(batch, sink.table, batch_id)
 
@@ -226,11 +226,11 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
             .start()
         )
     if isinstance(sink, LandingSink):
-        return writer.foreachBatch(_land(sink)).start()
+        return writer.foreachBatch(land_batch(sink)).start()
     if isinstance(sink, TopStreaksSink):
         create_versions(sessions.sparkSession, sink.path, TOP_SCHEMA)
-        return writer.foreachBatch(_merge_top(sink)).start()
+        return writer.foreachBatch(merge_top_streaks(sink)).start()
     if isinstance(sink, PairBestSink):
         create_versions(sessions.sparkSession, sink.path, PAIR_SCHEMA)
-        return writer.foreachBatch(_merge_pairs(sink)).start()
+        return writer.foreachBatch(merge_pair_best(sink)).start()
     raise TypeError(f"unknown sink {sink!r}")

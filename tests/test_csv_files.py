@@ -11,6 +11,7 @@ import pytest
 from streakwise.plans import csv_jobs
 from streakwise.sources import csv_files
 
+# Made-up trip files for the test, with deliberately dirty fields.
 HEADER_A = "VendorID,lpep_pickup_datetime,lpep_dropoff_datetime,PULocationID,DOLocationID,passenger_count,trip_distance,tip_amount,note"
 LINES_A = [
     "2,2030-05-01 10:00:00,2030-05-01 10:10:00,97,98,1,1.5,0.5,plain",

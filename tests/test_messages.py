@@ -20,6 +20,7 @@ T_VALUE = dt.datetime(2019, 10, 1, 0, 26, 2)
 
 
 def test_dirty_messages(spark):
+    # the bodies below are made up for the test: deliberately malformed messages
     kinds = {"t": "time", "p": "int", "d": "double"}
     bodies = [
         ('{"t":' + T + ',"p":1,"d":5.88}', (T_VALUE, 1, 5.88)),

@@ -19,6 +19,7 @@ import pytest
 from streakwise import trips as T
 from streakwise.streaming import session_job, sinks
 
+# Made-up trips for the test: one zone pair per letter.
 KEYS = {"A": (1, 1), "B": (2, 2), "C": (3, 3), "D": (4, 4), "E": (5, 5), "Z": (9, 9)}
 STEPS = [
     [("A", "00:00:00"), ("B", "00:04:00"), ("B", "00:08:00"), ("Z", "00:10:00")],
@@ -109,7 +110,7 @@ def test_retried_batches_change_nothing(spark, tmp_path):
 
     top = sinks.TopStreaksSink(str(tmp_path / "top"), 10)
     sinks.create_versions(spark, top.path, sinks.TOP_SCHEMA)
-    merge = sinks._merge_top(top)
+    merge = sinks.merge_top_streaks(top)
     for _ in range(2):
         merge(batch, 0)
     assert sinks.stored_version(spark, top.path, sinks.TOP_SCHEMA).count() == 1
