@@ -42,8 +42,10 @@ class Measure:
     """One output measure of a session.
 
     ``kind`` is one of ``count`` (non-null values of ``expr``), ``rows`` (all
-    rows), ``sum``, ``avg``, ``min`` and ``max``. ``cast`` optionally casts the
-    final value (for example ``"int"`` for a sum of ints, which Spark widens).
+    rows), ``sum``, ``avg``, ``min`` and ``max``. ``cast`` optionally narrows
+    the final value (for example ``"int"`` for a sum of ints, which Spark
+    widens); it is a ``try_cast``, so a value outside the narrower type is null
+    rather than a failure of the whole job.
     """
 
     name: str
@@ -91,7 +93,7 @@ def _partials(measures: Sequence[Measure]) -> tuple[list[Column], list[Column]]:
             partial.append(F.max(F.col(f"_in{i}")).alias(p))
             out = F.max(p)
         if m.cast:
-            out = out.cast(m.cast)
+            out = out.try_cast(m.cast)
         final.append(out.alias(m.name))
     return partial, final
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from streakwise import trips as T
 from streakwise.functions.times import epoch_millis
 from streakwise.operators.ranking import best_per_key
-from streakwise.plans.trip_sessions import TRIP_SESSIONS_SQL, _sessions
+from streakwise.plans.trip_sessions import TRIP_SESSIONS_SQL, read_trip_sessions
 
 
 def _band():
@@ -34,7 +34,7 @@ def _band():
 
 def streak_length_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone pair and duration band: streaks, trips and the longest duration."""
-    sessions = _sessions(spark, tables_dir)
+    sessions = read_trip_sessions(spark, tables_dir)
     return sessions.groupBy("pu_location", "do_location", _band().alias("duration_band")).agg(
         F.count(F.lit(1)).alias("streaks"),
         F.sum("trip_count").alias("trips"),
@@ -44,7 +44,7 @@ def streak_length_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each start day, its longest streak (ties: zones, nulls last, then earliest start)."""
-    sessions = _sessions(spark, tables_dir).drop("avg_tip").withColumn("day", F.to_date("session_start"))
+    sessions = read_trip_sessions(spark, tables_dir).drop("avg_tip").withColumn("day", F.to_date("session_start"))
     best = best_per_key(
         sessions,
         ["day"],

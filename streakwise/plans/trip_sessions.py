@@ -16,39 +16,40 @@ from streakwise.session import fresh_dir, use_utc
 from streakwise.sources.tables import read_table
 
 
-def _sessions(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+def read_trip_sessions(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Trip sessions of ``tables_dir/trips.parquet`` (options as ``trips.trip_sessions``)."""
     use_utc(spark)
     return T.trip_sessions(read_table(spark, tables_dir, "trips"), **options)
 
 
 def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per unbroken streak of trips between a directed zone pair."""
-    return _sessions(spark, tables_dir)
+    return read_trip_sessions(spark, tables_dir)
 
 
 def trip_sessions_whole_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip sessions with the duration rounded down to whole minutes."""
-    return _sessions(spark, tables_dir, whole_minutes=True)
+    return read_trip_sessions(spark, tables_dir, whole_minutes=True)
 
 
 def trip_sessions_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip sessions plus the revenue proxy, the sum of distance plus tip."""
-    return _sessions(spark, tables_dir, revenue=True)
+    return read_trip_sessions(spark, tables_dir, revenue=True)
 
 
 def streak_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip session ranked by duration, longest first, fully tie-broken."""
-    return T.rank_streaks(_sessions(spark, tables_dir))
+    return T.rank_streaks(read_trip_sessions(spark, tables_dir))
 
 
 def longest_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone pair's longest streak, and the pairs ranked by it."""
-    return T.longest_per_pair(_sessions(spark, tables_dir))
+    return T.longest_per_pair(read_trip_sessions(spark, tables_dir))
 
 
 def top_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten longest unbroken streaks over all trips."""
-    return T.top_streaks(_sessions(spark, tables_dir), 10)
+    return T.top_streaks(read_trip_sessions(spark, tables_dir), 10)
 
 
 def longest_streaks_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def longest_streaks_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     scanning it does not recompute the sessions.
     """
     stored_at = fresh_dir(spark, "session_results")
-    _sessions(spark, tables_dir).write.parquet(stored_at)
+    read_trip_sessions(spark, tables_dir).write.parquet(stored_at)
     stored = spark.read.parquet(stored_at)
     stored.createOrReplaceTempView("session_results")
     T.rank_streaks(spark.table("session_results")).createOrReplaceTempView("longest_streaks")

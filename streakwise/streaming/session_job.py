@@ -66,7 +66,8 @@ def session_stream(messages: DataFrame) -> DataFrame:
     window = F.session_window("lpep_dropoff_datetime", f"{T.SESSION_GAP_MS // 1000} seconds")
     sessions = trips.groupBy("PULocationID", "DOLocationID", window.alias("w")).agg(
         F.count("lpep_pickup_datetime").alias("trip_count"),
-        F.sum("passenger_count").cast("int").alias("total_passengers"),
+        # the result column is INT; a sum beyond its range is null, not a failed job
+        F.sum("passenger_count").try_cast("int").alias("total_passengers"),
         F.sum("trip_distance").alias("total_distance"),
         F.sum("tip_amount").alias("total_tips"),
         F.avg("tip_amount").alias("avg_tip"),
