@@ -63,6 +63,16 @@ class Measure:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
+def aggregate(m: Measure) -> Column:
+    """The measure as a single aggregate expression (for one-pass aggregations)."""
+    if m.kind == "rows":
+        out = F.count(F.lit(1))
+    else:
+        fn = {"count": F.count, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}[m.kind]
+        out = fn(m.input_column())
+    return (out.try_cast(m.cast) if m.cast else out).alias(m.name)
+
+
 def minutes(value: float) -> int:
     """A gap or delay in minutes, as milliseconds."""
     return int(round(value * MILLIS_PER_MINUTE))

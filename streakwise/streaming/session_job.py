@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from streakwise import trips as T
 from streakwise.functions.json_messages import decode_messages
+from streakwise.operators.sessions import aggregate
 
 # The columns of a topic record as a Kafka reader returns them.
 TOPIC_RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -60,17 +61,17 @@ def decoded_trip_stream(messages: DataFrame) -> DataFrame:
     return trips.withWatermark("lpep_dropoff_datetime", T.WATERMARK_DELAY)
 
 
-def session_stream(messages: DataFrame) -> DataFrame:
-    """Closed trip sessions, each emitted once (append mode), with the session columns."""
+def session_stream(messages: DataFrame, *, revenue: bool = False) -> DataFrame:
+    """Closed trip sessions, each emitted once (append mode), with the session columns.
+
+    The measures are the batch job's (``trips.session_measures``); with
+    ``revenue`` the revenue proxy is added.
+    """
     trips = decoded_trip_stream(messages)
+    measures = T.session_measures(revenue)
     window = F.session_window("lpep_dropoff_datetime", f"{T.SESSION_GAP_MS // 1000} seconds")
     sessions = trips.groupBy("PULocationID", "DOLocationID", window.alias("w")).agg(
-        F.count("lpep_pickup_datetime").alias("trip_count"),
-        # the result column is INT; a sum beyond its range is null, not a failed job
-        F.sum("passenger_count").try_cast("int").alias("total_passengers"),
-        F.sum("trip_distance").alias("total_distance"),
-        F.sum("tip_amount").alias("total_tips"),
-        F.avg("tip_amount").alias("avg_tip"),
+        *[aggregate(m) for m in measures]
     )
     span_ms = F.unix_millis(F.col("w.end")) - F.unix_millis(F.col("w.start"))
     return sessions.select(
@@ -79,9 +80,5 @@ def session_stream(messages: DataFrame) -> DataFrame:
         F.col("w.start").alias("session_start"),
         F.col("w.end").alias("session_end"),
         (span_ms / F.lit(60000.0)).alias("session_duration_minutes"),
-        "trip_count",
-        "total_passengers",
-        "total_distance",
-        "total_tips",
-        "avg_tip",
+        *[m.name for m in measures],
     )
