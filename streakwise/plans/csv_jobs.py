@@ -136,6 +136,9 @@ def explore_trip_files(spark: SparkSession, path: Paths) -> TripFileReport:
     )
     totals = shapes.agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows")).first()
     log.info("%d files, %d rows; columns of %s: %s", totals.files, totals.rows or 0, os.path.basename(first), names)
+    for row in report.preview.take(5):
+        log.info("trip: %s", row.asDict())
+    log.info("types: %s", [(f.name, f.dataType.simpleString()) for f in trips_df.schema.fields])
     return report
 
 
@@ -172,5 +175,7 @@ def publish_trips(
     result = publish(encode_trips(loaded), target)
     if result.records_sent != rows_loaded:
         raise RuntimeError(f"sent {result.records_sent} messages for {rows_loaded} loaded rows")
+    log.info("published %d of %d loaded trips in %.3f s (%.0f messages/s)", result.records_sent, rows_loaded,
+             result.elapsed_seconds, result.records_per_second or 0.0)
     return LoadMetrics(rows_loaded, result.records_sent, len(trips.TRIP_COLUMNS), result.elapsed_seconds,
                        result.records_per_second)

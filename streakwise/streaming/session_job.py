@@ -55,6 +55,11 @@ def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.option("recursiveFileLookup", "true").text(folder)
 
 
+def late_rows_dropped(progress: list[dict]) -> int:
+    """Rows dropped as late in the given query progress reports (``recentProgress``)."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
+
+
 def decoded_trip_stream(messages: DataFrame) -> DataFrame:
     """Kept messages as typed trips, with the watermark on drop-off time."""
     trips = T.prepare_trips(decode_messages(messages))
