@@ -1,7 +1,7 @@
 """Session jobs over the shared ``events`` table.
 
 ``events`` (event_id, ts, user_id, event_type, value, props) is the
-repository's reference workload. Two forms are sessionized:
+repository's benchmark workload. Two forms are sessionized:
 
 * mapped onto trip columns (``events_as_trips``): four directed zone pairs
   with null pickups and passenger counts mixed in, so the trip session job

@@ -36,7 +36,7 @@ class TopicTarget:
     options: dict = field(default_factory=dict)
 
     def writer_options(self) -> dict:
-        # batching and compression as the original producer used them
+        # the trip producer's settings: 16 KB batches, 5 ms linger, gzip
         base = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "topic": self.topic,

@@ -86,7 +86,7 @@ def test_repeated_rows_count_each_time(spark):
 
 
 def brute_force_sessions(events, gap_ms):
-    """Reference sessionization in plain Python over (key, millis, value)."""
+    """Brute-force sessionization in plain Python over (key, millis, value)."""
     by_key = {}
     for k, t, v in events:
         by_key.setdefault(k, []).append((t, v))

@@ -1,4 +1,4 @@
-"""Every trip and event job against its reference SQL, on clean and odd tables."""
+"""Every trip and event job against its equivalent SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
