@@ -197,18 +197,18 @@ def start(
 
 
 def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> StreamingQuery:
-    writer = sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+    def writer(rows: DataFrame):
+        w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        if query_name:
+            w = w.queryName(query_name)
+        return w.trigger(**(trigger or {"processingTime": "0 seconds"}))
+
     if isinstance(sink, FolderSink):
-        return writer.format(sink.format).option("path", sink.path).start()
+        return writer(sessions).format(sink.format).option("path", sink.path).start()
     if isinstance(sink, MessageFolderSink):
-        return session_messages(sessions).writeStream.outputMode("append").option(
-            "checkpointLocation", checkpoint
-        ).trigger(**(trigger or {"processingTime": "0 seconds"})).format("text").option("path", sink.path).start()
+        return writer(session_messages(sessions)).format("text").option("path", sink.path).start()
     if isinstance(sink, ConsoleSink):
-        return writer.format("console").option("truncate", "false").option("numRows", sink.num_rows).start()
+        return writer(sessions).format("console").option("truncate", "false").option("numRows", sink.num_rows).start()
     if isinstance(sink, TopicSink):
         options = {
             "kafka.bootstrap.servers": sink.bootstrap_servers,
@@ -216,21 +216,13 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
             "kafka.partitioner.class": "org.apache.kafka.clients.producer.RoundRobinPartitioner",
             **sink.options,
         }
-        return (
-            session_messages(sessions)
-            .writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
-            .format("kafka")
-            .options(**options)
-            .start()
-        )
+        return writer(session_messages(sessions)).format("kafka").options(**options).start()
     if isinstance(sink, LandingSink):
-        return writer.foreachBatch(land_batch(sink)).start()
+        return writer(sessions).foreachBatch(land_batch(sink)).start()
     if isinstance(sink, TopStreaksSink):
         create_versions(sessions.sparkSession, sink.path, TOP_SCHEMA)
-        return writer.foreachBatch(merge_top_streaks(sink)).start()
+        return writer(sessions).foreachBatch(merge_top_streaks(sink)).start()
     if isinstance(sink, PairBestSink):
         create_versions(sessions.sparkSession, sink.path, PAIR_SCHEMA)
-        return writer.foreachBatch(merge_pair_best(sink)).start()
+        return writer(sessions).foreachBatch(merge_pair_best(sink)).start()
     raise TypeError(f"unknown sink {sink!r}")
