@@ -56,7 +56,11 @@ def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rows_dropped(progress: list[dict]) -> int:
-    """Rows dropped as late in the given query progress reports (``recentProgress``)."""
+    """Late input dropped, from query progress reports (``recentProgress``).
+
+    Spark counts after pre-aggregating identical (pair, drop-off) rows of a
+    micro-batch, so repeated late rows count once.
+    """
     return sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
 
 

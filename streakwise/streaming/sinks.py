@@ -30,8 +30,11 @@ from streakwise.operators.ranking import best_per_key, top_k
 from streakwise.sources import landing
 
 VERSION = "version"
-# Merge each micro-batch's rows into sessions within a task before the
-# shuffle, so a hot zone pair sends a few partial sessions instead of every row.
+# Merging a micro-batch's rows into sessions within each task before the
+# shuffle sends a hot zone pair's partial sessions instead of every row, but
+# the late-row check then sees partial sessions: a late row merged with an
+# on-time row of the same pair is kept, and late rows are counted per partial
+# session. It is therefore opt-in (``merge_locally``).
 LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
@@ -169,17 +172,19 @@ def start(
     query_name: str | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    merge_locally: bool = False,
 ) -> StreamingQuery:
     """Start ``sessions`` (a streaming DataFrame) into ``sink`` in append mode.
 
     ``state_partitions`` sets the number of state-store partitions (and the
     shuffle width of every micro-batch). It is fixed by the checkpoint at the
     query's first start, so choose it for the key space and throughput; by
-    default the session's ``spark.sql.shuffle.partitions`` is used. Sessions
-    are merged within each task before the shuffle (see ``LOCAL_MERGE``).
+    default the session's ``spark.sql.shuffle.partitions`` is used.
+    ``merge_locally`` merges sessions within each task before the shuffle
+    (less shuffle for hot pairs; see ``LOCAL_MERGE`` for what it changes).
     """
     spark = sessions.sparkSession
-    settings = {LOCAL_MERGE: "true"}
+    settings = {LOCAL_MERGE: "true" if merge_locally else "false"}
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     previous = {k: spark.conf.get(k, None) for k in settings}

@@ -114,3 +114,24 @@ def test_retried_batches_change_nothing(spark, tmp_path):
     for _ in range(2):
         merge(batch, 0)
     assert sinks.stored_version(spark, top.path, sinks.TOP_SCHEMA).count() == 1
+
+
+def test_late_row_next_to_an_on_time_row_is_still_dropped(spark, tmp_path):
+    # made-up rows for the test: step 2 holds a late row and, 5 minutes later, an on-time row of one pair
+    root = str(tmp_path)
+    watched, checkpoint = os.path.join(root, "watched"), os.path.join(root, "checkpoint")
+    os.makedirs(watched)
+    query = sinks.start(session_job.session_stream(session_job.read_message_folder(spark, watched)),
+                        sinks.FolderSink(os.path.join(root, "out")), checkpoint, state_partitions=2)
+    try:
+        for i, step in enumerate([["00:10:00"], ["00:04:54", "00:09:54"], ["01:00:00"]]):
+            staging = os.path.join(root, f"incoming-{i}")
+            os.makedirs(staging)
+            with open(os.path.join(staging, "part.txt"), "w") as f:
+                f.write("\n".join(body("A", t) for t in step) + "\n")
+            os.rename(staging, os.path.join(watched, f"step={i}"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.read.schema(T.SESSION_SCHEMA).parquet(os.path.join(root, "out")).collect()
+    assert emitted(out) == [((1, 1), at("00:09:54"), at("00:15:00"), 2)]
