@@ -8,9 +8,8 @@ counted in the query progress (``numRowsDroppedByWatermark``). Open sessions
 live in the state store, which the checkpoint makes durable: a restarted
 query resumes them with no loss and no repeat.
 
-State is keyed by zone pair, so one state partition serves a hot pair; set
-``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` to
-merge a batch's rows per session before the shuffle when pairs are very hot.
+State is keyed by zone pair, so one state partition serves a hot pair; its
+per-batch work is bounded by the micro-batch size (``max_offsets_per_trigger``).
 """
 
 from __future__ import annotations
@@ -31,9 +30,18 @@ CONSUMER_GROUP_PREFIX = "streakwise-session-job"
 
 
 def read_topic(
-    spark: SparkSession, bootstrap_servers: str, topic: str = TRIP_TOPIC, options: dict | None = None
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str = TRIP_TOPIC,
+    options: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a Kafka topic from its earliest offset (needs the Kafka connector)."""
+    """Stream a Kafka topic from its earliest offset (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch. All of one zone
+    pair's rows in a micro-batch meet in one state partition, so bounding the
+    batch bounds the work a hot pair puts on one task.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -42,6 +50,8 @@ def read_topic(
         .option("groupIdPrefix", CONSUMER_GROUP_PREFIX)
         .option("failOnDataLoss", "true")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.options(**(options or {})).load()
 
 
