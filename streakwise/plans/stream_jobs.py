@@ -33,7 +33,9 @@ def late_rows_by_step(messages: DataFrame) -> DataFrame:
 
     One row per day with messages: ``step_date`` and ``rows_dropped`` (decoded
     rows with a drop-off that are late). The per-day table has one row per
-    day, so the running maximum over it and its broadcast stay small.
+    day, so the running maximum over it stays small; joining it back is left
+    to adaptive execution, which broadcasts it once its measured size is
+    below the broadcast threshold and joins by sort-merge otherwise.
     """
     stamped = parse_messages(messages).select(
         F.to_date("timestamp").alias("step_date"),
@@ -47,7 +49,7 @@ def late_rows_by_step(messages: DataFrame) -> DataFrame:
     )
     late = F.col("dropoff_ms") + F.lit(T.SESSION_GAP_MS) <= F.col("previous_watermark")
     return (
-        stamped.join(F.broadcast(steps), "step_date")
+        stamped.join(steps, "step_date")
         .groupBy("step_date")
         .agg(F.count_if(F.coalesce(late, F.lit(False))).alias("rows_dropped"))
     )
