@@ -20,7 +20,7 @@ from streakwise import trips as T
 from streakwise.functions.json_messages import encode_trips, parse_messages
 from streakwise.functions.times import epoch_millis
 from streakwise.plans import csv_jobs
-from streakwise.session import fresh_dir, use_utc
+from streakwise.session import fresh_dir, shared_root, use_utc
 from streakwise.sources.publish import FolderTarget, publish
 from streakwise.sources.tables import read_table
 from streakwise.streaming import session_job, sinks
@@ -37,11 +37,13 @@ def late_rows_by_step(messages: DataFrame) -> DataFrame:
     to adaptive execution, which broadcasts it once its measured size is
     below the broadcast threshold and joins by sort-merge otherwise.
     """
+    # each body is parsed once: the two narrow columns both passes need are stored
+    shared_root(messages.sparkSession)
     stamped = parse_messages(messages).select(
         F.to_date("timestamp").alias("step_date"),
         F.when(F.col("kept"), epoch_millis(F.date_trunc("MILLISECOND", F.col("lpep_dropoff_datetime"))))
         .alias("dropoff_ms"),
-    )
+    ).checkpoint(eager=True)
     steps = stamped.groupBy("step_date").agg(F.max("dropoff_ms").alias("step_max"))
     earlier = Window.orderBy("step_date").rowsBetween(Window.unboundedPreceding, -1)
     steps = steps.select(
