@@ -30,8 +30,13 @@ def events_as_trips(events: DataFrame) -> DataFrame:
     every tenth ``k`` no passenger count; zones come from the user's parity
     and the event type.
     """
-    k = F.get_json_object("props", "$.k").try_cast("int")
-    t = to_millis_timestamp("ts")
+    # k and the time are computed once, then used by several columns
+    events = events.select(
+        "event_id", "user_id", "event_type", "value",
+        F.get_json_object("props", "$.k").try_cast("int").alias("_k"),
+        to_millis_timestamp("ts").alias("_t"),
+    )
+    k, t = F.col("_k"), F.col("_t")
     return events.select(
         F.when(F.col("event_id") % 97 != 0, t - F.make_dt_interval(F.lit(0), F.lit(0), k % 30 + 1)).alias(
             "lpep_pickup_datetime"
