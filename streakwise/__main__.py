@@ -80,8 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "csv_to_trip_table":
         if not (args.csv and args.out):
             parser.error("csv_to_trip_table needs --csv and --out")
-        result = csv_jobs.csv_to_trip_table(spark, args.csv, args.out)
-        print(f"wrote {args.out}")
+        rows = csv_jobs.csv_to_trip_table(spark, args.csv, args.out).count()
+        print(f"wrote {rows} trips to {args.out}")
         return 0
     if args.job in CSV_JOBS:
         if not args.csv:
