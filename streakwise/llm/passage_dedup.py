@@ -34,7 +34,7 @@ from streakwise.llm.words import hash_words, rows_of, split_words, text_slices,
 
 WINDOW = 13
 
-_FLUSH = 2_000_000  # windows a task keeps before it sends them
+_FLUSH = 1_000_000  # windows a task keeps before it sends them
 _PER_BUCKET = 8_000_000  # characters of text for each bucket of the hash range
 _LAST = 2**63 - 1
 
@@ -72,11 +72,13 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         def sent(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
             hashes, ids, keys, starts = (np.concatenate(own) for own in zip(*found, strict=True))
             order = np.lexsort((ids, hashes))
-            hashes, ids, keys, starts = hashes[order], ids[order], keys[order], starts[order]
-            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            copies = ids > ids[new][np.cumsum(new) - 1]
-            # The upper half of the hash range's bits deals windows to buckets.
+            new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+            copies = np.zeros(len(ids), bool)
+            copies[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
+            # The upper half of a hash deals it to a bucket; within one, windows stay in document order, which packs well.
             target = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(target, kind="stable")
+            hashes, ids, keys, starts, target, copies = (v[order] for v in (hashes, ids, keys, starts, target, copies))
             for settled in (False, True):
                 own = copies == settled
                 edges = np.searchsorted(target[own], np.arange(buckets + 1))

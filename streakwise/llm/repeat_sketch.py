@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ROWS = 2
 MIN_BITS, MAX_BITS = 16, 28  # of a row's number of cells
 
-_BUFFER = 4_000_000  # hashes a task sorts at a time
+_BUFFER = 3_000_000  # hashes a task sorts at a time
 _CHUNK_BITS = 16
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
