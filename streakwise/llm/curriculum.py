@@ -111,9 +111,13 @@ def _position(share):
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """Size, source and place in the mix of each of ``docs`` (``doc_id, text, source``), in training order."""
-    sized = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^ \t-\r]+")).cast("long").alias("size"))
-    sized = sized.checkpoint()
+    """``docs`` in training order, with ``size`` and the columns of ``assign_positions``.
+
+    Columns of ``docs`` with the names of these are replaced. ``text`` moves
+    along only if the caller keeps it.
+    """
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^ \t-\r]+")).cast("long")
+    sized = docs.drop("source_size", "target", "taken", "position", "repeat_position").withColumn("size", words)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return assign_positions(sized, with_targets(schedule_sources(sizes))).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
