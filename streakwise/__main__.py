@@ -12,6 +12,7 @@ not exist yet, or printed with ``--show``.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--csv", help="CSV files: a folder, a glob or a file")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--show", type=int, default=0, help="print this many result rows (default without --out: all)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"streakwise-{args.job}").getOrCreate()
@@ -95,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.format(args.format).mode("errorifexists").save(args.out)
         print(f"wrote {args.out}")
     if args.show or not args.out:
-        result.show(args.show or 20, truncate=False)
+        for row in (result.limit(args.show) if args.show else result).toLocalIterator():
+            print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
     return 0
 
 

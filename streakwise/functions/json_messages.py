@@ -36,10 +36,9 @@ TRIP_FIELD_KINDS = {
 _CONVERT = {"time": text_to_millis_timestamp, "int": text_to_int, "double": text_to_double}
 
 
-def _text_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
-    )
+def _wrapped_schema(fields: Sequence[str]) -> T.StructType:
+    body = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    return T.StructType().add("body", body).add("end", T.IntegerType()).add(_CORRUPT, T.StringType())
 
 
 def message_text(value: Column, value_type: T.DataType) -> tuple[Column, Column]:
@@ -59,18 +58,21 @@ def parse_messages(
     NaN and anything else is null. Rows that are not kept carry null fields.
     """
     text, utf8 = message_text(F.col(value_col), df.schema[value_col].dataType)
+    # The parser stops at the end of the first value. With the body inside an
+    # object of its own, what follows the body breaks that object, or hides its end.
     parsed = F.from_json(
-        text,
-        _text_schema(list(kinds)),
+        F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')),
+        _wrapped_schema(list(kinds)),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
     )
     # JSON parsing dominates decoding. The parsed struct is produced by a
     # one-row generator so that filters on ``kept`` are not pushed below it,
     # which would copy the parse into the filter and run it twice per row.
     with_parsed = df.select(*df.columns, F.inline(F.array(F.struct(F.when(utf8, parsed).alias("_parsed")))))
-    kept = F.coalesce(F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull(), F.lit(False))
+    whole = (F.col("_parsed.end") == 1) & F.col(f"_parsed.{_CORRUPT}").isNull()
+    kept = F.coalesce(F.col("_parsed.body").isNotNull() & whole, F.lit(False))
     fields = [
-        F.when(F.col("kept"), _CONVERT[kind](F.col(f"_parsed.{name}"))).alias(name) for name, kind in kinds.items()
+        F.when(F.col("kept"), _CONVERT[kind](F.col(f"_parsed.body.{name}"))).alias(name) for name, kind in kinds.items()
     ]
     return with_parsed.withColumn("kept", kept).select(*df.columns, "kept", *fields)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,19 +22,14 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
-def _unquote(c: Column) -> Column:
-    # A non-string JSON token read as text keeps its quotes when Spark
-    # re-serializes it (bare NaN arrives as "NaN"); drop them.
-    return F.regexp_replace(F.trim(c), r'^"(.*)"$', "$1")
+def _try_double(c: Column) -> Column:
+    # A cast alone would also take forms such as "2d", "3f" and "Infinity".
+    return F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("double"))
 
 
 def text_to_double(c: Column | str) -> Column:
-    """A number or numeric text as a double; NaN and anything else as null."""
-    return nan_to_null(_try_double(_unquote(_col(c))))
-
-
-def _try_double(c: Column) -> Column:
-    return c.try_cast("double")
+    """A decimal number or its text as a double; NaN and anything else as null."""
+    return _try_double(_col(c))
 
 
 def text_to_int(c: Column | str) -> Column:
@@ -41,5 +38,5 @@ def text_to_int(c: Column | str) -> Column:
     Values go through DOUBLE, which is exact for every 32-bit integer; a
     fraction, NaN, an infinity or an out-of-range value gives null.
     """
-    d = _try_double(_unquote(_col(c)))
+    d = _try_double(_col(c))
     return F.when((d % 1) == 0, d.try_cast("int"))

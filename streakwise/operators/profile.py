@@ -2,20 +2,21 @@
 
 Summary statistics are one global aggregation over all requested columns
 (partial aggregates per task, one small merge), unpivoted to a row per column.
-Exact quartiles use ``percentile``, which interpolates linearly at position
-``p * (n - 1)``; it keeps a count per distinct value, so for columns with very
-many distinct values use ``describe_approx`` (``percentile_approx``, a
-bounded-memory sketch).
+Exact quartiles interpolate linearly at position ``p * (n - 1)`` of the sorted
+values; they come from counts of distinct values sorted by range, so no task
+holds them all. ``describe_approx`` uses ``percentile_approx`` instead, a
+bounded-memory sketch that needs no sort.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions.numbers import nan_to_null
+from streakwise.session import shared_root
 
 DESCRIBE_SCHEMA = (
     "column_name string, count bigint, mean double, std double, min double, "
@@ -44,7 +45,7 @@ def preview(df: DataFrame, n: int = 5, columns: Sequence[str] | None = None) ->
     return (df.select(*columns) if columns else df).limit(n)
 
 
-def _stats(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
+def _stats(df: DataFrame, columns: Sequence[str], quartiles: Callable[[Column], Column]) -> DataFrame:
     aggs: list[Column] = []
     for i, c in enumerate(columns):
         v = nan_to_null(F.col(c).cast("double"))
@@ -79,13 +80,49 @@ def _stats(df: DataFrame, columns: Sequence[str], quartiles) -> DataFrame:
     return wide.select(per_column)
 
 
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, p25, p50, p75`` by linear interpolation; NaN counts as missing.
+
+    Values are counted, the counts sorted by range, and running totals tell
+    which value holds each position. A task sees one range of values at a time.
+    """
+    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    each = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns]
+    counts = df.select(F.inline(F.array(*each))).where("v IS NOT NULL").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.orderBy("column_name", "v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    parts = ranged.groupBy("column_name", "_part").agg(F.sum("n").alias("_sum"))
+    by_column = Window.partitionBy("column_name")
+    offsets = parts.select(
+        "column_name",
+        "_part",
+        F.coalesce(F.sum("_sum").over(by_column.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(by_column).alias("_total"),
+    )
+    within = Window.partitionBy("column_name", "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_before") + F.sum("n").over(within)
+    placed = ranged.join(offsets, ["column_name", "_part"]).select("column_name", "v", "_total", "n", end.alias("_end"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("_end")) & (position >= F.col("_end") - F.col("n")), F.col("v")))
+
+    quartiles = []
+    for name, p in zip(("p25", "p50", "p75"), QUARTILES, strict=True):
+        at = F.lit(p) * (F.col("_total") - 1)
+        share = F.max(at - F.floor(at))
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        quartiles.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(name))
+    return placed.groupBy("column_name").agg(*quartiles)
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max.
 
     NaN counts as missing; statistics over no values are null, and the
     standard deviation of a single value is null.
     """
-    return _stats(df, columns, lambda v: F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])))
+    rest = _stats(df, columns, lambda v: F.array(F.min(v), F.min(v), F.min(v)))
+    exact = exact_quartiles(df, columns)
+    return rest.drop("p25", "p50", "p75").join(exact, "column_name", "left").select(*rest.columns)
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], accuracy: int = APPROX_ACCURACY) -> DataFrame:

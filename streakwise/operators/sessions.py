@@ -44,8 +44,8 @@ class Measure:
     ``kind`` is one of ``count`` (non-null values of ``expr``), ``rows`` (all
     rows), ``sum``, ``avg``, ``min`` and ``max``. ``cast`` optionally narrows
     the final value (for example ``"int"`` for a sum of ints, which Spark
-    widens); it is a ``try_cast``, so a value outside the narrower type is null
-    rather than a failure of the whole job.
+    widens); a value outside the narrower type fails with a message that names
+    the measure, as null would read as "nothing recorded".
     """
 
     name: str
@@ -63,6 +63,13 @@ class Measure:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
+def narrowed(value: Column, m: Measure) -> Column:
+    """``value`` as the measure's type; an error if it does not fit."""
+    fitting = value.try_cast(m.cast)
+    message = F.lit(f"{m.name} does not fit the type {m.cast}")
+    return F.when(value.isNotNull() & fitting.isNull(), F.raise_error(message)).otherwise(fitting)
+
+
 def aggregate(m: Measure) -> Column:
     """The measure as a single aggregate expression (for one-pass aggregations)."""
     if m.kind == "rows":
@@ -70,7 +77,7 @@ def aggregate(m: Measure) -> Column:
     else:
         fn = {"count": F.count, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}[m.kind]
         out = fn(m.input_column())
-    return (out.try_cast(m.cast) if m.cast else out).alias(m.name)
+    return (narrowed(out, m) if m.cast else out).alias(m.name)
 
 
 def minutes(value: float) -> int:
@@ -103,7 +110,7 @@ def _partials(measures: Sequence[Measure]) -> tuple[list[Column], list[Column]]:
             partial.append(F.max(F.col(f"_in{i}")).alias(p))
             out = F.max(p)
         if m.cast:
-            out = out.try_cast(m.cast)
+            out = narrowed(out, m)
         final.append(out.alias(m.name))
     return partial, final
 

@@ -13,6 +13,7 @@ import logging
 import os
 from dataclasses import dataclass
 from typing import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from streakwise import trips
 from streakwise.functions.json_messages import encode_trips
-from streakwise.functions.numbers import nan_to_null
+from streakwise.functions.numbers import text_to_double
 from streakwise.functions.times import text_to_millis_timestamp
 from streakwise.operators import profile
 from streakwise.plans.trip_profile import NUMERIC_TRIP_COLUMNS
@@ -40,7 +41,7 @@ def typed_field(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
     if isinstance(data_type, T.DoubleType):
-        return nan_to_null(text.try_cast("double"))
+        return text_to_double(text)
     if isinstance(data_type, T.TimestampType):
         return text_to_millis_timestamp(text)
     return text
@@ -49,8 +50,13 @@ def typed_field(text: Column, data_type: T.DataType) -> Column:
 def read_typed(spark: SparkSession, path: Paths, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """Data lines typed by ``schema``, columns matched by header name."""
     use_utc(spark)
+    return typed_lines(csv_files.data_lines(csv_files.read_lines(spark, path)), schema, keep)
+
+
+def typed_lines(lines: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines with their column names, typed by ``schema``."""
     struct = T.StructType.fromDDL(schema)
-    text = csv_files.read_by_name(spark, path, [f.name for f in struct.fields])
+    text = csv_files.fields_by_name(lines, [f.name for f in struct.fields])
     return text.select(*keep, *[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in struct.fields])
 
 
@@ -80,13 +86,15 @@ def first_file(spark: SparkSession, path: Paths) -> str:
     files = spark.read.text(path if isinstance(path, str) else list(path)).inputFiles()
     if not files:
         raise FileNotFoundError(f"no files under {path}")
-    return min(files, key=lambda f: (os.path.basename(f), f))
+    # Listed paths are URL-encoded; the reader takes them as they are spelled.
+    return min(map(unquote, files), key=lambda f: (os.path.basename(f), f))
 
 
 def csv_preview(spark: SparkSession, path: Paths, n: int = 5) -> DataFrame:
     """The first ``n`` data lines (lines 2 to n + 1) of the first file, typed."""
-    rows = read_typed(spark, first_file(spark, path), trips.TRIP_SCHEMA, keep=["line_no"])
-    return rows.where(F.col("line_no").between(2, n + 1)).orderBy("line_no").drop("line_no")
+    use_utc(spark)
+    lines = csv_files.data_lines(csv_files.first_lines(spark, first_file(spark, path), n))
+    return typed_lines(lines, trips.TRIP_SCHEMA, keep=["line_no"]).orderBy("line_no").drop("line_no")
 
 
 def message_preview(spark: SparkSession, path: Paths) -> DataFrame:
@@ -124,7 +132,7 @@ def explore_trip_files(spark: SparkSession, path: Paths) -> TripFileReport:
     """
     shapes = csv_table_shape(spark, path)
     first = first_file(spark, path)
-    header = csv_files.read_lines(spark, first).where("line_no = 1").select("header").first()
+    header = csv_files.first_lines(spark, first, 0).select("header").first()
     names = [] if header is None else [c.strip() for c in header[0].split(",")]
     trips_df = csv_trip_ingest(spark, path)
     report = TripFileReport(

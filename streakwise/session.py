@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``), which every executor can reach.
     Only when nothing is configured, as in a local test session, a fresh
-    local folder is created and registered as the checkpoint folder.
+    local folder is created and registered as the checkpoint folder; a session
+    on a cluster gets an error, as its executors would not see that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="streakwise-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

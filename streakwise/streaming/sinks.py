@@ -53,7 +53,7 @@ class MessageFolderSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    num_rows: int = 20
+    """Every session as a line on the standard output of the driver."""
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,12 @@ class PairBestSink:
     path: str
 
 
+def print_batch(messages: DataFrame, batch_id: int) -> None:
+    """Print every message of a micro-batch, fetched a partition at a time."""
+    for row in messages.toLocalIterator():
+        print(row.value, flush=True)
+
+
 def session_messages(sessions: DataFrame) -> DataFrame:
     """Sessions as JSON messages: every field present, times with milliseconds."""
     return encode_rows(sessions, "yyyy-MM-dd HH:mm:ss.SSS")
@@ -213,7 +219,7 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
     if isinstance(sink, MessageFolderSink):
         return writer(session_messages(sessions)).format("text").option("path", sink.path).start()
     if isinstance(sink, ConsoleSink):
-        return writer(sessions).format("console").option("truncate", "false").option("numRows", sink.num_rows).start()
+        return writer(session_messages(sessions)).foreachBatch(print_batch).start()
     if isinstance(sink, TopicSink):
         options = {
             "kafka.bootstrap.servers": sink.bootstrap_servers,

@@ -98,3 +98,38 @@ def test_permuting_columns_does_not_change_the_result(spark, tmp_path):
     b = csv_jobs.csv_trip_ingest(spark, str(tmp_path / "y")).collect()
     assert a == b and len(a) == 1
     assert os.path.exists(tmp_path / "x" / "f.csv")
+
+
+def test_lines_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    plain = "\n".join(["a,b", *(f"{i},{i % 7}" for i in range(20_000))]) + "\n"
+    (tmp_path / "plain.csv").write_text(plain)
+    for n in range(12):
+        with gzip.open(tmp_path / f"part{n:02}.csv.gz", "wt") as f:
+            f.write("\n".join(["b,a", *(f"{i % 7},{i}" for i in range(300))]) + "\n")
+    lines = csv_files.read_by_name(spark, str(tmp_path), ["a", "b"])
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+        rows = lines.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(rows) == 20_000 + 12 * 300
+    assert all(int(r.a) % 7 == int(r.b) for r in rows)
+
+
+def test_names_with_spaces_and_equal_names(spark, tmp_path):
+    for folder in ("x y", "z"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "my trips.csv").write_text("PULocationID,n\n5,1\n6,2\n")
+    paths = [str(tmp_path / "x y" / "my trips.csv"), str(tmp_path / "z" / "my trips.csv")]
+    assert [r.PULocationID for r in csv_jobs.csv_preview(spark, paths, 1).collect()] == [5]
+    types = csv_files.inferred_types(spark, paths).where("column_name = 'n'").collect()
+    assert [r.data_type for r in types] == ["int", "int"]
+
+
+def test_only_decimal_text_is_a_number(spark, tmp_path):
+    (tmp_path / "n.csv").write_text("trip_distance,tip_amount\n2d,3f\nInfinity,1e2\n.5,-1.\n")
+    rows = csv_jobs.csv_trip_ingest(spark, str(tmp_path)).select("trip_distance", "tip_amount").collect()
+    assert sorted(map(tuple, rows), key=str) == [(0.5, -1.0), (None, 100.0), (None, None)]

@@ -138,3 +138,13 @@ def test_decode_accepts_text_values(spark):
     row = decode_messages(df).first()
     assert (row.PULocationID, row.trip_distance) == (7, 1.5)
     assert encode_trips(decode_messages(df)).first().value.startswith('{"lpep_pickup_datetime":null')
+
+
+def test_a_body_with_more_than_one_object_is_rejected(spark):
+    # Deliberately malformed bodies, made up for the test.
+    bodies = [
+        '{"PULocationID":1} junk', '{"PULocationID":1}{"PULocationID":2}', '{"PULocationID":1}}', '[{"PULocationID":1}]',
+        '{"PULocationID":1', '{"PULocationID":"2d"}', ' {"PULocationID":3} ',
+    ]
+    rows = decode_messages(spark.createDataFrame([(b,) for b in bodies], "value string")).collect()
+    assert sorted(str(r.PULocationID) for r in rows) == ["3", "None"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from streakwise.operators import profile
 from streakwise.plans import trip_profile as P
 
@@ -36,3 +38,12 @@ def test_approx_quartiles_are_within_the_rank_bound(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks, (r.column_name, p, q)
             assert min(abs(k - p * n) for k in ranks) <= max(1, 0.001 * n), (r.column_name, p)
+
+
+def test_exact_quartiles_equal_percentile(spark):
+    rows = [(float(i * i % 101), None if i % 3 else float(i)) for i in range(1000)] + [(float("nan"), None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = {r.column_name: (r.p25, r.p50, r.p75) for r in profile.describe(df, ["a", "b"]).collect()}
+    for name in ("a", "b"):
+        exact = df.where(f"{name} IS NOT NULL AND NOT isnan({name})").selectExpr(f"percentile({name}, array(0.25, 0.5, 0.75)) q")
+        assert got[name] == pytest.approx(exact.first().q)
