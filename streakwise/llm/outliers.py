@@ -20,7 +20,7 @@ and take no part in the estimates. Repeated rows are judged alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.llm.text_statistics import with_word_statistics
@@ -33,12 +33,12 @@ ROUNDS = 4
 CUTOFF = 60.0  # squared distance; a normal vector of five values hardly ever comes near it
 
 # Each statistic and the standard deviation below which differences do not count.
-STATISTICS: dict[str, tuple[Column, float]] = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.07),
-    "symbols": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.03),
-    "dup_lines": (F.log1p("n_dup_lines"), 0.35),
-    "repeats": (F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.12),
-    "length": (F.log("n_words"), 0.5),
+STATISTICS = {
+    "word_length": ("ln(word_chars / n_words)", 0.07),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.03),
+    "dup_lines": ("ln(1 + n_dup_lines)", 0.35),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "length": ("ln(n_words)", 0.5),
 }
 _NAMES = list(STATISTICS)
 _PAIRS = [(a, b) for i, a in enumerate(_NAMES) for b in _NAMES[: i + 1]]
@@ -54,7 +54,7 @@ def reject_outliers(measured: DataFrame) -> DataFrame:
     Mahalanobis distance, null where ``base_failed``.
     """
     shared_root(measured.sparkSession)
-    own = measured.withColumns({name: F.when(~F.col("base_failed"), value) for name, (value, _) in STATISTICS.items()})
+    own = measured.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in STATISTICS.items()})
     rows = _with_groups(own.checkpoint())
     usable = rows.where(~F.col("base_failed"))
     estimate = _first_estimate(usable)
