@@ -31,7 +31,7 @@ MOST_REPEATS = 2.0  # words taken from a source, relative to its own
 # Schedules given to the sources in turn; their integrals are 3, 1 and 2.
 SCHEDULES = ((4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0))
 
-_ROWS_PER_PART = 50_000
+_ROWS_PER_PART = 5_000
 
 
 def schedule_sources(sizes: DataFrame) -> DataFrame:
