@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from streakwise.sources.publish import TopicTarget
 from streakwise.streaming import sinks
 
@@ -22,12 +24,17 @@ def test_session_messages_carry_every_field(spark):
     assert value.count(":null") == 8 and '"do_location":2' in value and '"trip_count":0' in value
 
 
-def test_overflowing_passenger_sum_is_null(spark):
+def test_overflowing_passenger_sum_is_an_error(spark):
     import datetime as dt
 
     from streakwise import trips as T
 
     t = dt.datetime(2030, 5, 1)
     rows = [(t, t, 1, 1, 2**31 - 1, 1.0, 1.0), (t, t, 1, 1, 5, 1.0, 1.0)]
-    out = T.trip_sessions(spark.createDataFrame(rows, T.TRIP_SCHEMA)).first()
-    assert out.total_passengers is None and out.trip_count == 2
+    with pytest.raises(Exception, match="total_passengers does not fit the type int"):
+        T.trip_sessions(spark.createDataFrame(rows, T.TRIP_SCHEMA)).first()
+
+
+def test_every_message_of_a_batch_is_printed(spark, capsys):
+    sinks.print_batch(spark.range(50).selectExpr("concat('message ', id) value"), 0)
+    assert capsys.readouterr().out.split("\n") == [*(f"message {i}" for i in range(50)), ""]
