@@ -4,8 +4,10 @@
   each duration band, to show how streaks are distributed.
 * ``daily_longest_streaks``: for each day, its longest streak (by the day the
   streak starts), the day-by-day view of the longest-streak question.
+* ``pair_streak_share``: per zone pair, the share of its trips that fall in
+  streaks longer than 10 minutes, to tell steady flows from bursts.
 
-Both aggregate the sessions per key with map-side combining; the per-day
+All aggregate the sessions per key with map-side combining; the per-day
 best is a ``max`` over a struct, so a busy day is not sorted in one task.
 """
 
@@ -60,6 +62,24 @@ def daily_longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("day", *[c for c in T.SESSION_COLUMNS if c != "avg_tip"])
 
 
+def pair_streak_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone pair: its trips, those in streaks longer than 10 minutes, and their share (null without trips)."""
+    long_streak = F.col("session_duration_minutes") > 10
+    sums = read_trip_sessions(spark, tables_dir).groupBy("pu_location", "do_location").agg(
+        F.sum("trip_count").alias("trip_count"),
+        F.sum(F.when(long_streak, F.col("trip_count")).otherwise(0)).alias("long_streak_trips"),
+    )
+    return sums.withColumn("long_streak_share", F.try_divide("long_streak_trips", "trip_count"))
+
+
+# Trips of each zone pair, and the share in streaks longer than 10 minutes.
+PAIR_STREAK_SHARE_SQL = f"""
+SELECT pu_location, do_location, sum(trip_count)::BIGINT AS trip_count,
+       coalesce(sum(trip_count) FILTER (session_duration_minutes > 10), 0)::BIGINT AS long_streak_trips,
+       long_streak_trips / nullif(sum(trip_count), 0)::DOUBLE AS long_streak_share
+FROM ({TRIP_SESSIONS_SQL})
+GROUP BY pu_location, do_location"""
+
 # Streaks per zone pair and duration band.
 STREAK_LENGTH_BANDS_SQL = f"""
 SELECT pu_location, do_location,

@@ -9,6 +9,7 @@ and arrival order does not matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakwise import trips as T
 from streakwise.functions.json_messages import decode_messages, encode_trips, rejected_messages
@@ -33,6 +34,21 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, tables_dir), keep=["partition", "offset"])
 
 
+def distinct_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's first message, with the number of times the trip was sent.
+
+    Messages whose seven fields are equal (nulls included) are one trip, however
+    their bodies are written. Counts and first messages combine before the
+    shuffle, so a trip sent very often is no single task's work.
+    """
+    place = ["timestamp", "partition", "offset"]
+    sent = decode_messages(_messages(spark, tables_dir), keep=place)
+    first = sent.groupBy(*T.TRIP_COLUMNS).agg(
+        F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("delivery_count")
+    )
+    return first.select("first.partition", "first.offset", *T.TRIP_COLUMNS, "delivery_count")
+
+
 def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages decoding discards as malformed, with their size in bytes."""
     return rejected_messages(_messages(spark, tables_dir), keep=["partition", "offset"])

@@ -148,3 +148,11 @@ def test_a_body_with_more_than_one_object_is_rejected(spark):
     ]
     rows = decode_messages(spark.createDataFrame([(b,) for b in bodies], "value string")).collect()
     assert sorted(str(r.PULocationID) for r in rows) == ["3", "None"]
+
+
+def test_distinct_messages_count_every_delivery(spark, sf001):
+    sent = [r.asDict() for r in M.message_decode(spark, sf001).collect()]
+    trips = M.distinct_trip_messages(spark, sf001).collect()
+    assert sum(r.delivery_count for r in trips) == len(sent)
+    assert len(trips) == len({tuple(r[c] for c in TRIP_COLUMNS) for r in sent})
+    assert any(r.delivery_count > 1 for r in trips)

@@ -26,6 +26,7 @@ CASES = [
     (P.trip_describe, P.TRIP_DESCRIBE_SQL),
     (R.streak_length_bands, R.STREAK_LENGTH_BANDS_SQL),
     (R.daily_longest_streaks, R.DAILY_LONGEST_STREAKS_SQL),
+    (R.pair_streak_share, R.PAIR_STREAK_SHARE_SQL),
 ]
 
 
