@@ -2,11 +2,17 @@
 
     python -m streakwise trip_sessions --tables /data/tables --out /data/out/trip_sessions
     python -m streakwise csv_to_trip_table --csv "/data/raw/*.csv.gz" --out /data/trips
+    python -m streakwise publish --csv "/data/raw/*.csv.gz" --topic /data/topic --oldest-first
+    python -m streakwise stream --topic cab-trips --servers broker:9092 --checkpoint /data/state --out /data/sessions
     spark-submit --master yarn streakwise/__main__.py top_streaks --tables ... --out ...
 
 Table jobs read ``<tables>/<name>.parquet``; CSV jobs read the given files.
 The result is written as Parquet (or ``--format``) to ``--out``, which must
 not exist yet, or printed with ``--show``.
+
+``publish`` sends the trips of CSV files as messages; ``stream`` turns messages
+into sessions as they arrive, written to ``--out`` or printed. ``--topic`` is a
+folder of message files, or with ``--servers`` a Kafka topic.
 """
 
 from __future__ import annotations
@@ -27,6 +33,9 @@ from streakwise.plans import (
     trip_profile,
     trip_sessions,
 )
+from streakwise.session import use_utc
+from streakwise.sources.publish import FolderTarget, TopicTarget
+from streakwise.streaming import session_job, sinks
 
 TABLE_JOBS = {
     "trip_sessions": trip_sessions.trip_sessions,
@@ -67,17 +76,46 @@ CSV_JOBS = {
 }
 
 
+def publish_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = TopicTarget(args.servers, args.topic) if args.servers else FolderTarget(args.topic)
+    sent = csv_jobs.publish_trips(spark, args.csv, target, oldest_first=args.oldest_first)
+    print(f"published {sent.records_sent} trips to {args.topic} in {sent.elapsed_seconds:.1f} s")
+
+
+def stream_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
+    use_utc(spark)
+    if args.servers:
+        messages = session_job.read_topic(spark, args.servers, args.topic, max_offsets_per_trigger=args.batch_limit)
+    else:
+        messages = session_job.read_message_folder(spark, args.topic, args.batch_limit)
+    sink = sinks.FolderSink(args.out, args.format) if args.out else sinks.ConsoleSink()
+    trigger = {"availableNow": True} if args.until_done else None
+    sinks.start(session_job.session_stream(messages), sink, args.checkpoint, trigger=trigger).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="streakwise", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted([*TABLE_JOBS, *CSV_JOBS, "csv_to_trip_table"]))
+    parser.add_argument("job", choices=sorted([*TABLE_JOBS, *CSV_JOBS, "csv_to_trip_table", "publish", "stream"]))
     parser.add_argument("--tables", help="folder holding <name>.parquet tables")
     parser.add_argument("--csv", help="CSV files: a folder, a glob or a file")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows (default without --out: all)")
+    parser.add_argument("--topic", help="publish, stream: a folder of message files, or a Kafka topic")
+    parser.add_argument("--servers", help="publish, stream: the Kafka servers of the topic")
+    parser.add_argument("--oldest-first", action="store_true", help="publish: send one day after another")
+    parser.add_argument("--checkpoint", help="stream: folder that keeps the stream's state across restarts")
+    parser.add_argument("--batch-limit", type=int, help="stream: files (Kafka: messages) taken at a time at most")
+    parser.add_argument("--until-done", action="store_true", help="stream: stop once all present messages are read")
     args = parser.parse_args(argv)
+    needed = {"publish": ("csv", "topic"), "stream": ("topic", "checkpoint")}.get(args.job, ())
+    if missing := [name for name in needed if not getattr(args, name)]:
+        parser.error(f"{args.job} needs --{' and --'.join(missing)}")
 
     spark = SparkSession.builder.appName(f"streakwise-{args.job}").getOrCreate()
+    if args.job in ("publish", "stream"):
+        (publish_messages if args.job == "publish" else stream_sessions)(spark, args)
+        return 0
     if args.job == "csv_to_trip_table":
         if not (args.csv and args.out):
             parser.error("csv_to_trip_table needs --csv and --out")

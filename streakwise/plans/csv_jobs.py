@@ -9,6 +9,7 @@ gzip file can only be read by a single task.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from streakwise.operators import profile
 from streakwise.plans.trip_profile import NUMERIC_TRIP_COLUMNS
 from streakwise.session import fresh_dir, use_utc
 from streakwise.sources import csv_files
-from streakwise.sources.publish import FolderTarget, TopicTarget, publish
+from streakwise.sources.publish import FolderTarget, PublishResult, TopicTarget, publish
 
 log = logging.getLogger(__name__)
 
@@ -166,21 +167,46 @@ class LoadMetrics:
         )
 
 
+def store_by_day(trips_df: DataFrame, folder: str) -> tuple[DataFrame, list[dt.date | None]]:
+    """Store trips by drop-off day; return them (plus ``_day``) and the days, oldest first, none before all."""
+    dated = trips_df.withColumn("_day", F.to_date("lpep_dropoff_datetime"))
+    dated.write.partitionBy("_day").parquet(folder)
+    stored = dated.sparkSession.read.schema(dated.schema).parquet(folder)
+    return stored, [r[0] for r in stored.select("_day").distinct().orderBy("_day").collect()]
+
+
+def trips_of_day(stored: DataFrame, day: dt.date | None) -> DataFrame:
+    """One day's trips of ``store_by_day``; only that day's files are read."""
+    return stored.where(F.col("_day").isNull() if day is None else F.col("_day") == F.lit(day))
+
+
 def publish_trips(
-    spark: SparkSession, path: Paths, target: FolderTarget | TopicTarget, staging_dir: str | None = None
+    spark: SparkSession,
+    path: Paths,
+    target: FolderTarget | TopicTarget,
+    staging_dir: str | None = None,
+    oldest_first: bool = False,
 ) -> LoadMetrics:
     """Load the trip files, then publish one JSON message per trip.
 
     Loading (reading and typing the seven columns) is done first into a
     Parquet table in ``staging_dir`` (a fresh shared folder by default), so
-    the timer covers encoding, sending and flushing only. Raises if fewer
-    messages were sent than rows loaded.
+    the timer covers encoding, sending and flushing only. ``oldest_first``
+    sends one drop-off day after another instead of all at once. Raises if
+    fewer messages were sent than rows loaded.
     """
     staging_dir = staging_dir or fresh_dir(spark, "loaded-trips")
-    csv_trip_ingest(spark, path).write.parquet(staging_dir)
-    loaded = spark.read.parquet(staging_dir)
+    trips_df = csv_trip_ingest(spark, path)
+    if oldest_first:
+        loaded, days = store_by_day(trips_df, staging_dir)
+        parts = [trips_of_day(loaded, day) for day in days]
+    else:
+        trips_df.write.parquet(staging_dir)
+        loaded = spark.read.parquet(staging_dir)
+        parts = [loaded]
     rows_loaded = loaded.count()
-    result = publish(encode_trips(loaded), target)
+    sent = [publish(encode_trips(part), target) for part in parts]
+    result = PublishResult(sum(s.records_sent for s in sent), sum(s.elapsed_seconds for s in sent))
     if result.records_sent != rows_loaded:
         raise RuntimeError(f"sent {result.records_sent} messages for {rows_loaded} loaded rows")
     log.info("published %d of %d loaded trips in %.3f s (%.0f messages/s)", result.records_sent, rows_loaded,

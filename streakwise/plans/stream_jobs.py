@@ -74,9 +74,7 @@ def live_replay(spark: SparkSession, csv_path, *, work_dir: str | None = None) -
     work_dir = work_dir or fresh_dir(spark, "live-replay")
     topic, checkpoint, results = f"{work_dir}/topic", f"{work_dir}/checkpoint", f"{work_dir}/sessions"
     loaded_at = f"{work_dir}/loaded"
-    csv_jobs.csv_trip_ingest(spark, csv_path).write.parquet(loaded_at)
-    trips = spark.read.parquet(loaded_at).withColumn("_day", F.to_date("lpep_dropoff_datetime"))
-    days = [r[0] for r in trips.select("_day").distinct().orderBy("_day").collect()]
+    trips, days = csv_jobs.store_by_day(csv_jobs.csv_trip_ingest(spark, csv_path), loaded_at)
     # the topic folder must exist before the stream starts listing it
     publish(encode_trips(trips.limit(0)), FolderTarget(f"{topic}/start"))
     query = sinks.start(
@@ -86,9 +84,8 @@ def live_replay(spark: SparkSession, csv_path, *, work_dir: str | None = None) -
     )
     try:
         for day in days:
-            same_day = F.col("_day").isNull() if day is None else F.col("_day") == F.lit(day)
             part = "none" if day is None else dt.date.isoformat(day)
-            publish(encode_trips(trips.where(same_day)), FolderTarget(f"{topic}/day={part}"))
+            publish(encode_trips(csv_jobs.trips_of_day(trips, day)), FolderTarget(f"{topic}/day={part}"))
         query.processAllAvailable()
     finally:
         query.stop()

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from streakwise import trips as T
 from streakwise.functions.json_messages import decode_messages
@@ -55,14 +56,25 @@ def read_topic(
     return reader.options(**(options or {})).load()
 
 
-def read_record_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream topic records stored as Parquet files (the topic's columns) in a folder tree."""
-    return spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+def _folder_reader(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
-def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream message bodies from text files, one message per line, in a folder tree."""
-    return spark.readStream.option("recursiveFileLookup", "true").text(folder)
+def read_record_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream topic records stored as Parquet files (the topic's columns) in a folder tree.
+
+    ``max_files_per_trigger`` bounds each micro-batch; files are taken in the
+    order of their modification times. Rows older than the watermark of
+    earlier files are late, so bound the batches only of files that follow
+    one another in event time.
+    """
+    return _folder_reader(spark, max_files_per_trigger).schema(TOPIC_RECORD_SCHEMA).parquet(folder)
+
+
+def read_message_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream message bodies from text files, one message per line; bounded like ``read_record_folder``."""
+    return _folder_reader(spark, max_files_per_trigger).text(folder)
 
 
 def late_rows_dropped(progress: list[dict]) -> int:

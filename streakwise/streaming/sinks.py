@@ -1,7 +1,9 @@
 """Where emitted sessions go, each sink exactly once per micro-batch.
 
-* ``FolderSink`` and ``MessageFolderSink``: Spark's file sink, which records
-  committed batches in its own log, so a retried batch is not written twice.
+* ``FolderSink``: Spark's file sink, which records committed batches in its own
+  log, so a retried batch is not written twice.
+* ``MessageFolderSink``: JSON messages dealt in turn to numbered partitions; a
+  retried batch replaces its own folder.
 * ``ConsoleSink``: prints each batch (for watching a job, not for delivery).
 * ``TopicSink``: JSON messages to a Kafka topic, spread round-robin over its
   partitions. Kafka appends are at-least-once.
@@ -46,9 +48,10 @@ class FolderSink:
 
 @dataclass(frozen=True)
 class MessageFolderSink:
-    """Sessions as JSON text messages, one per line, in files under ``path``."""
+    """Sessions as JSON text messages, one per line, under ``path/batch=<id>/partition=<number>``."""
 
     path: str
+    partitions: int = 4
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,11 @@ class ConsoleSink:
 
 @dataclass(frozen=True)
 class TopicSink:
+    """A Kafka topic; without its number of ``partitions`` the producer deals the messages out."""
+
     bootstrap_servers: str
     topic: str
+    partitions: int | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -85,6 +91,27 @@ def print_batch(messages: DataFrame, batch_id: int) -> None:
         print(row.value, flush=True)
 
 
+def deal_in_turn(messages: DataFrame, partitions: int) -> DataFrame:
+    """``messages`` plus ``partition``: each task deals its rows in turn, starting at its own number."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return messages.withColumn("partition", F.pmod(place + F.spark_partition_id(), F.lit(partitions)).cast("int"))
+
+
+def write_messages(sink: MessageFolderSink):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dealt = deal_in_turn(batch, sink.partitions)
+        dealt.write.mode("overwrite").partitionBy("partition").text(f"{sink.path}/batch={batch_id}")
+
+    return write
+
+
+def send_messages(sink: TopicSink, options: dict):
+    def send(batch: DataFrame, batch_id: int) -> None:
+        deal_in_turn(batch, sink.partitions).write.format("kafka").options(**options).save()
+
+    return send
+
+
 def session_messages(sessions: DataFrame) -> DataFrame:
     """Sessions as JSON messages: every field present, times with milliseconds."""
     return encode_rows(sessions, "yyyy-MM-dd HH:mm:ss.SSS")
@@ -217,16 +244,14 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
     if isinstance(sink, FolderSink):
         return writer(sessions).format(sink.format).option("path", sink.path).start()
     if isinstance(sink, MessageFolderSink):
-        return writer(session_messages(sessions)).format("text").option("path", sink.path).start()
+        return writer(session_messages(sessions)).foreachBatch(write_messages(sink)).start()
     if isinstance(sink, ConsoleSink):
         return writer(session_messages(sessions)).foreachBatch(print_batch).start()
     if isinstance(sink, TopicSink):
-        options = {
-            "kafka.bootstrap.servers": sink.bootstrap_servers,
-            "topic": sink.topic,
-            "kafka.partitioner.class": "org.apache.kafka.clients.producer.RoundRobinPartitioner",
-            **sink.options,
-        }
+        options = {"kafka.bootstrap.servers": sink.bootstrap_servers, "topic": sink.topic, **sink.options}
+        if sink.partitions:
+            return writer(session_messages(sessions)).foreachBatch(send_messages(sink, options)).start()
+        options.setdefault("kafka.partitioner.class", "org.apache.kafka.clients.producer.RoundRobinPartitioner")
         return writer(session_messages(sessions)).format("kafka").options(**options).start()
     if isinstance(sink, LandingSink):
         return writer(sessions).foreachBatch(land_batch(sink)).start()

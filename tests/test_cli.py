@@ -20,3 +20,19 @@ def test_converts_csv_files(spark, tmp_path):
     assert main(["csv_to_trip_table", "--csv", str(tmp_path / "raw"), "--out", out]) == 0
     row = spark.read.parquet(out).first()
     assert (row.PULocationID, row.DOLocationID, row.VendorID) == (97, 98, None)
+
+
+def test_publishes_trips_and_streams_their_sessions(spark, tmp_path):
+    # made-up trips for the test, the newest first; the last one closes the others' sessions
+    (tmp_path / "raw").mkdir()
+    times = ["2030-05-03 12:00:00", "2030-05-02 10:03:00", "2030-05-01 10:00:00", "2030-05-02 10:00:00"]
+    lines = ["PULocationID,DOLocationID,lpep_pickup_datetime,lpep_dropoff_datetime", *(f"97,98,{t},{t}" for t in times)]
+    (tmp_path / "raw" / "t.csv").write_text("\n".join(lines) + "\n")
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "sessions")
+    assert main(["publish", "--csv", str(tmp_path / "raw"), "--topic", topic, "--oldest-first"]) == 0
+    assert spark.read.text(topic).count() == 4
+    state = str(tmp_path / "state")
+    assert main(["stream", "--topic", topic, "--checkpoint", state, "--out", out, "--until-done"]) == 0
+    found = spark.read.parquet(out).orderBy("session_start").collect()
+    assert [(str(row.session_start), row.trip_count) for row in found] == [
+        ("2030-05-01 10:00:00", 1), ("2030-05-02 10:00:00", 2)]

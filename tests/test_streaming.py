@@ -135,3 +135,35 @@ def test_late_row_next_to_an_on_time_row_is_still_dropped(spark, tmp_path):
         query.stop()
     out = spark.read.schema(T.SESSION_SCHEMA).parquet(os.path.join(root, "out")).collect()
     assert emitted(out) == [((1, 1), at("00:09:54"), at("00:15:00"), 2)]
+
+
+def test_bounded_batches_of_ordered_files_give_the_same_sessions(spark, tmp_path):
+    # made-up rows for the test; a session reaches from the first file into the second
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    for i, times in enumerate([["00:00:00", "00:03:00"], ["00:06:00", "00:20:00"], ["01:00:00"]]):
+        (topic / f"{i}.txt").write_text("\n".join(body("A", t) for t in times) + "\n")
+        os.utime(topic / f"{i}.txt", (1_900_000_000 + i, 1_900_000_000 + i))
+    results = []
+    for limit in (None, 1):
+        out = str(tmp_path / f"out-{limit}")
+        messages = session_job.read_message_folder(spark, str(topic), limit)
+        query = sinks.start(session_job.session_stream(messages), sinks.FolderSink(out), f"{out}-state", state_partitions=2)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        results.append(emitted(spark.read.schema(T.SESSION_SCHEMA).parquet(out).collect()))
+    assert results[0] == results[1] == [
+        ((1, 1), at("00:00:00"), at("00:11:00"), 3), ((1, 1), at("00:20:00"), at("00:25:00"), 1)]
+
+
+def test_messages_fill_partitions_evenly(spark, tmp_path):
+    sink = sinks.MessageFolderSink(str(tmp_path / "topic"), 4)
+    batch = spark.range(0, 102, 1, 3).selectExpr("cast(id as string) as value")
+    for _ in range(2):  # a retried batch replaces its messages
+        sinks.write_messages(sink)(batch, 0)
+    stored = spark.read.text(sink.path)
+    assert sorted(int(row.value) for row in stored.collect()) == list(range(102))
+    counts = [row["count"] for row in stored.groupBy("partition").count().collect()]
+    assert len(counts) == 4 and max(counts) - min(counts) <= 3
