@@ -1,11 +1,12 @@
 """Benchmark decontamination: finds test items copied into training documents.
 
-Word n-grams of the items serve as seeds. One pass counts how often each occurs
-in the corpus; of every few neighbouring n-grams of an item only the rarest is
-kept, so chance matches of common phrases are few and yet every copied stretch
-of an item holds a seed, however often the item has leaked. A second pass joins
-passages to items at the seeds and aligns them by the Smith-Waterman method,
-which scores copies with words changed, left out or put in.
+All word n-grams of the items serve as seeds, common phrases included: of an
+edited copy only a few n-grams may be left, and any of them can be common. One
+pass finds the seeds in the documents and aligns the passages around them with
+the items by the Smith-Waterman method, which scores copies with words changed,
+left out or put in. A passage that shares too few words with an item to reach
+the least score is dropped before that, so chance matches of phrases cost
+little and no copy is lost by it.
 
 The items are the query set: they are compared with all documents in blocks of
 bounded size, each of which is sent to the tasks.
@@ -24,10 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakwise.llm.words import hash_words, split_words, text_slices, windows
+from streakwise.llm.words import hash_words, mixed, rows_of, split_words, text_slices, windows
 
-SEED_WORDS = 4
-SPACING = 4  # neighbouring n-grams of which the rarest is a seed
+SEED_WORDS = 3
 LEAST_SCORE = 0.5  # of the score of an exact copy
 
 BLOCK_WORDS = 2_000_000  # of items compared at a time
@@ -52,16 +52,19 @@ def item_grams(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, offsets, grams, own, starts - offsets[own]
 
 
-def rare_seeds(grams: np.ndarray, items: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Which n-grams are the rarest of ``SPACING`` neighbours within their item."""
-    chosen = np.zeros(len(grams), bool)
-    order = np.lexsort((places, items))
-    items, counts = items[order], counts[order]
-    edges = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1], [True]]))
-    for start, end in zip(edges[:-1], edges[1:], strict=True):
-        for at in range(start, max(start + 1, end - SPACING + 1)):
-            chosen[order[at + int(np.argmin(counts[at : min(end, at + SPACING)]))]] = True
-    return chosen
+def shared_words(known: np.ndarray, items: np.ndarray, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many of the words from ``begin`` to ``end`` each item holds too; ``known`` has the ``item_words``, in order."""
+    sizes = end - begin
+    rows = np.repeat(np.arange(len(items)), sizes)
+    places = np.arange(len(rows)) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+    wanted = item_words(items[rows], hashes[places])
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.bincount(rows[known[at] == wanted], minlength=len(items))
+
+
+def item_words(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each pair of an item's number and a word."""
+    return mixed(hashes + mixed(items.astype(np.uint64) + np.uint64(1)))
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -107,26 +110,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) ->
 
 
 def _find_block(docs: DataFrame, items: pa.Table, least: float, schema: str) -> DataFrame:
-    item_words, item_offsets, grams, owners, places = item_grams(items)
+    own_words, item_offsets, grams, owners, places = item_grams(items)
     sizes = np.diff(item_offsets)
     lengths = sorted({int(min(size, SEED_WORDS)) for size in sizes if size})
-    distinct = np.unique(grams)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(distinct), np.int64)
-        for batch in text_slices(batches):
-            hashes = _grams_of(batch, lengths)[2]
-            at = np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)
-            totals += np.bincount(at[distinct[at] == hashes], minlength=len(distinct))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["gram", "n"])
-
-    totals = np.zeros(len(distinct), np.int64)
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    totals[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    chosen = rare_seeds(grams, owners, places, totals[np.searchsorted(distinct, grams)])
-    order = np.argsort(grams[chosen], kind="stable")
-    seeds, seed_items, seed_places = (values[chosen][order] for values in (grams, owners, places))
+    known = np.unique(item_words(rows_of(item_offsets), own_words))
+    order = np.argsort(grams, kind="stable")
+    seeds, seed_items, seed_places = grams[order], owners[order], places[order]
     ids = items["item_id"].combine_chunks()
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +143,15 @@ def _find_block(docs: DataFrame, items: pa.Table, least: float, schema: str) ->
             while at < len(by_size):
                 widest = int((end - begin)[by_size[at]]) + 1
                 part = by_size[at : at + max(1, _ALIGNED_CELLS // (4 * widest))]
-                scores[part] = align(
-                    [item_words[item_offsets[i] : item_offsets[i + 1]] for i in asked[1][part]],
-                    [hashes[b:e] for b, e in zip(begin[part], end[part], strict=True)],
-                )
                 at += len(part)
+                # Only shared words add to a score, so it is at most their share of the item.
+                shared = shared_words(known, asked[1][part], hashes, begin[part], end[part])
+                part = part[shared >= least * sizes[asked[1][part]]]
+                if len(part):
+                    scores[part] = align(
+                        [own_words[item_offsets[i] : item_offsets[i + 1]] for i in asked[1][part]],
+                        [hashes[b:e] for b, e in zip(begin[part], end[part], strict=True)],
+                    )
             best = np.lexsort((-scores, asked[1], asked[0]))
             new = np.ones(len(best), bool)
             new[1:] = (np.diff(asked[0][best]) != 0) | (np.diff(asked[1][best]) != 0)

@@ -71,6 +71,19 @@ def test_leaks_are_found_when_edited(spark, documents, no_documents):
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_few_words_left_in_a_row(spark):
+    """Every fourth, fifth or sixth word is changed, and other documents hold phrases of the items."""
+    items = {i: [f"q{i}x{k}" for k in range(18 + 6 * i)] for i in range(4)}
+    changed = {i: [w if (k + 1) % (4 + i % 3) else f"new{k}" for k, w in enumerate(own)] for i, own in items.items()}
+    rows = [(i, " ".join(["pre", *own, "post"])) for i, own in changed.items()]
+    rows += [(10 + i, " ".join(own)) for i, own in items.items()]
+    rows += [(100 + k, " ".join(["some", *items[k % 4][:4], "other"])) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, table).collect()}
+    assert found == {(i, i) for i in items} | {(10 + i, i) for i in items}
+
+
 def test_page_texts(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a href=x>Home</a></nav>"
