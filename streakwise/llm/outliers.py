@@ -10,8 +10,9 @@ in Mahalanobis distance are rejected.
 
 Only DataFrame operations are used. A hot group costs no more than its rows:
 means, products and distance histograms are sums that combine before any
-shuffle. Small groups are described by all documents of their language, and
-small languages by all documents.
+shuffle. Small groups are judged by an estimate from all documents of their
+language, and small languages by one from all documents; documents of large
+groups take part in these wider estimates too.
 
 Defined results: null languages and sources are groups of their own; documents
 that fail the plain rules (too few words, mostly repeated words) are rejected
@@ -56,27 +57,46 @@ def reject_outliers(measured: DataFrame) -> DataFrame:
     shared_root(measured.sparkSession)
     own = measured.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in STATISTICS.items()})
     rows = _with_groups(own.checkpoint())
-    usable = rows.where(~F.col("base_failed"))
+    usable = rows.where(~F.col("base_failed")).withColumn("_group", F.explode("_feeds"))
     estimate = _first_estimate(usable)
     for _ in range(ROUNDS):
         estimate = _estimate(_closest(_with_distance(usable, estimate))).checkpoint()
     judged = _with_distance(rows, estimate)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
-    return judged.withColumn("kept", kept).drop("_group", *_NAMES)
+    return judged.withColumn("kept", kept).drop("_group", "_feeds", *_NAMES)
 
 
 def _with_groups(rows: DataFrame) -> DataFrame:
-    """``_group``: language and source, or a wider group where that one is small."""
+    """``_group``, whose estimate judges a row, and ``_feeds``, the groups whose estimates the row takes part in.
+
+    A group is a language and source, or a wider one where that is small. Wider
+    groups are fed only where some row is judged by them.
+    """
+    small = lambda size: (F.col(size) > 0) & (F.col(size) < MIN_GROUP)
     usable = F.count(F.when(~F.col("base_failed"), 1))
     sizes = rows.groupBy("lang", "source").agg(usable.alias("_own"))
-    by_lang = sizes.groupBy("lang").agg(F.sum("_own").alias("_all")).withColumnRenamed("lang", "_lang")
-    name = (
-        F.when(F.col("_own") >= MIN_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("_all") >= MIN_GROUP, F.to_json(F.struct("lang")))
-        .otherwise("all")
+    by_lang = (
+        sizes.groupBy("lang")
+        .agg(F.sum("_own").alias("_all"), F.count_if(small("_own")).alias("_small"))
+        .withColumnRenamed("lang", "_lang")
+    )
+    small_langs = by_lang.agg(F.count_if(small("_all")).alias("_small_langs"))
+    # Null fields are left out of the JSON text, so the kind of group is part of its name.
+    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    wider = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    is_own, is_wider = F.col("_own") >= MIN_GROUP, F.col("_all") >= MIN_GROUP
+    feeds = F.array(
+        F.when(is_own, own), F.when(is_wider & (F.col("_small") > 0), wider), F.when(F.col("_small_langs") > 0, F.lit("all"))
     )
-    named = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), name.alias("_group")
+    named = (
+        sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+        .crossJoin(F.broadcast(small_langs))
+        .select(
+            F.col("lang").alias("_l"),
+            F.col("source").alias("_s"),
+            F.when(is_own, own).when(is_wider, wider).otherwise("all").alias("_group"),
+            F.array_compact(feeds).alias("_feeds"),
+        )
     )
     matched = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
     return rows.join(named, matched).drop("_l", "_s")

@@ -38,6 +38,20 @@ def test_outliers_are_rejected(spark):
     assert outliers.reject_outliers(measured.limit(0)).count() == 0
 
 
+def test_small_sources_and_languages_are_judged_by_all_documents(spark):
+    rng = random.Random(4)
+    plain = lambda: " ".join("abcdefgh"[: rng.randint(2, 8)] + str(rng.randint(0, 999)) for _ in range(rng.randint(60, 300)))
+    junk = lambda: plain().replace(" ", "### ")
+    rows = [(i, plain(), "en", "web") for i in range(300)]
+    rows += [(300, junk(), "en", "one"), (301, plain(), "en", None), (302, junk(), "en", None), (303, junk(), "en", None)]
+    rows += [(310, junk(), "fr", "web"), (311, junk(), None, None), (312, plain(), None, "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    measured = with_word_statistics(docs).withColumn("base_failed", F.col("n_words") < 50)
+    kept = {r.doc_id: r.kept for r in outliers.reject_outliers(measured).collect()}
+    assert len(kept) == len(rows)
+    assert {i for i, own in kept.items() if not own} == {300, 302, 303, 310, 311}
+
+
 def test_mix_reaches_its_targets(documents, no_documents):
     rows = curriculum.mix(documents).collect()
     total = sum(r.size for r in rows)
