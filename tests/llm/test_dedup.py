@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,26 @@ def test_lines(documents, texts):
         assert got[i].n_removed == len(cut)
 
 
+def test_runs_of_short_and_blank_lines(spark):
+    """Headings and blank lines stay unless they belong to a repeated run with enough words."""
+    rng = random.Random(6)
+    lines = ["", "", " ", "Introduction", "a b", "c d", "e f g", "one two three four five six"]
+    texts = [f"Introduction\n\nparagraph {i} has words of its {i} own" for i in range(3)]
+    texts += ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(3)] == texts[:3]
+    seen = set()
+    for i, text in enumerate(texts):
+        own, cut = text.split("\n"), set()
+        for start in range(len(own)):
+            # Longest first, so that the first one seen is the maximal run from here.
+            end = next((end for end in range(len(own), start, -1) if tuple(own[start:end]) in seen), start)
+            if sum(len(words_of(line)) for line in own[start:end]) >= line_dedup.MIN_WORDS:
+                cut |= set(range(start, end))
+            seen |= {tuple(own[start:end]) for end in range(start + 1, len(own) + 1)}
+        assert got[i] == "\n".join(line for at, line in enumerate(own) if at not in cut), i
+
+
 def test_groups_of_similar_documents(documents, texts):
     lower = {i: words_of((text or "").lower()) for i, text in texts.items()}
     sets = {i: {tuple(w[at : at + 4]) for at in range(max(1, len(w) - 3))} if w else set() for i, w in lower.items()}
