@@ -23,8 +23,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognized."""
+    """Drops documents in which no language can be recognized; with no labels to learn from, those without a letter."""
     languages, logs = language_id.train(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     labelled = language_id.predict(docs, languages, logs)
     return labelled.where(F.col("lang_pred") != language_id.UNKNOWN).select(*COLUMNS)
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from streakwise.llm import language_id, language_model, toxicity
 from tests.llm.conftest import words_of
 
@@ -91,6 +92,14 @@ def test_chances_of_a_history_sum_to_one(spark):
         assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_pipeline_without_labels(spark, tmp_path):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(30)), None, "web", 200) for i in range(8)] + [(8, "12 --", None, "web", 5), (9, None, None, "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(8))
+
+
 def test_nothing_to_learn(documents, no_documents):
     counts = language_model.count_tokens(no_documents).checkpoint()
     model = language_model.learn(no_documents, counts)
