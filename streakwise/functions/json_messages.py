@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from streakwise.functions.numbers import nan_to_null, text_to_double, text_to_int
 from streakwise.functions.times import text_to_millis_timestamp
 
-_CORRUPT = "_corrupt_record"
+# Follows each body in the array that is parsed, to show that the body was one whole value.
+_END = "end of message"
 
 # How each trip field is typed when decoded.
 TRIP_FIELD_KINDS = {
@@ -36,11 +37,6 @@ TRIP_FIELD_KINDS = {
 _CONVERT = {"time": text_to_millis_timestamp, "int": text_to_int, "double": text_to_double}
 
 
-def _wrapped_schema(fields: Sequence[str]) -> T.StructType:
-    body = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return T.StructType().add("body", body).add("end", T.IntegerType()).add(_CORRUPT, T.StringType())
-
-
 def message_text(value: Column, value_type: T.DataType) -> tuple[Column, Column]:
     """The body as text, and whether it is valid UTF-8 text (null is not)."""
     text = value.cast("string")
@@ -58,22 +54,21 @@ def parse_messages(
     NaN and anything else is null. Rows that are not kept carry null fields.
     """
     text, utf8 = message_text(F.col(value_col), df.schema[value_col].dataType)
-    # The parser stops at the end of the first value. With the body inside an
-    # object of its own, what follows the body breaks that object, or hides its end.
+    # The parser stops at the end of the first value. In an array with a marker after
+    # it, a body that is not exactly one object breaks the array, or moves the marker.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*kinds, _END]]))
     parsed = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')),
-        _wrapped_schema(list(kinds)),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]')),
+        schema,
+        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
     # JSON parsing dominates decoding. The parsed struct is produced by a
     # one-row generator so that filters on ``kept`` are not pushed below it,
     # which would copy the parse into the filter and run it twice per row.
     with_parsed = df.select(*df.columns, F.inline(F.array(F.struct(F.when(utf8, parsed).alias("_parsed")))))
-    whole = (F.col("_parsed.end") == 1) & F.col(f"_parsed.{_CORRUPT}").isNull()
-    kept = F.coalesce(F.col("_parsed.body").isNotNull() & whole, F.lit(False))
-    fields = [
-        F.when(F.col("kept"), _CONVERT[kind](F.col(f"_parsed.body.{name}"))).alias(name) for name, kind in kinds.items()
-    ]
+    body, end = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))[_END]
+    kept = F.coalesce((F.size("_parsed") == 2) & body.isNotNull() & (end == _END), F.lit(False))
+    fields = [F.when(F.col("kept"), _CONVERT[kind](body[name])).alias(name) for name, kind in kinds.items()]
     return with_parsed.withColumn("kept", kept).select(*df.columns, "kept", *fields)
 
 

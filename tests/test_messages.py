@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import re
 
 import duckdb
@@ -150,6 +151,23 @@ def test_a_body_with_more_than_one_object_is_rejected(spark):
     assert sorted(str(r.PULocationID) for r in rows) == ["3", "None"]
 
 
+def test_bodies_are_kept_as_python_reads_them(spark):
+    """Every cut, doubling and splice of some bodies, deliberately corrupted for the test."""
+    bodies = ['{"PULocationID":1,"x":[{"a":2}],"tip_amount":NaN}', "{'PULocationID':1}", '{"PULocationID":1},"x":2',
+              '{"PULocationID":1},"body":{"PULocationID":7}', '{"PULocationID":1},{"PULocationID":2}', "{}", "{},{}",
+              '{"PULocationID":1}],[{"PULocationID":2}', '{"PULocationID":{"a":1},"DOLocationID":[2]}', "1", '"{}"',
+              '{"PULocationID":01}', "{PULocationID:1}", '{"PULocationID":1,}', '/* */{}', '{"PULocationID":1}\n\t ']
+    rng = random.Random(4)
+    for body in list(bodies):
+        for _ in range(60):
+            at, to = sorted(rng.choices(range(len(body) + 1), k=2))
+            bodies.append(rng.choice([body[:at] + body[to:], body[:to] + body[at:], body[:at] + rng.choice('{}[],:"1') + body[at:]]))
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, value string")
+    for row in parse_messages(rows).collect():
+        want = brute_force_decode(row.value.encode())
+        assert (tuple(row[3:]) if row.kept else None) == want, row.value
+
+
 def test_distinct_messages_count_every_delivery(spark, sf001):
     sent = [r.asDict() for r in M.message_decode(spark, sf001).collect()]
     trips = M.distinct_trip_messages(spark, sf001).collect()
