@@ -115,6 +115,20 @@ def _partials(measures: Sequence[Measure]) -> tuple[list[Column], list[Column]]:
     return partial, final
 
 
+def _slot(millis: Column, gap_ms: int) -> Column:
+    return F.floor(millis / F.lit(gap_ms))
+
+
+def _numbered(slots: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """Slots (``_first`` and ``_last`` event of each) with the number of their session within the key."""
+    by_key = Window.partitionBy(*keys).orderBy("_first")
+    prev_last = F.lag("_last").over(by_key)
+    opens = F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_ms)), 1).otherwise(0)
+    return slots.withColumn("_opens", opens).withColumn(
+        "_session", F.sum("_opens").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str],
@@ -147,17 +161,11 @@ def sessionize(
     )
 
     partial, final = _partials(measures)
-    slots = events.groupBy(*keys, F.floor(F.col("_t") / F.lit(gap_ms)).alias("_slot")).agg(
+    slots = events.groupBy(*keys, _slot(F.col("_t"), gap_ms).alias("_slot")).agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), *partial
     )
 
-    by_key = Window.partitionBy(*keys).orderBy("_first")
-    prev_last = F.lag("_last").over(by_key)
-    opens = F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_ms)), 1).otherwise(0)
-    numbered = slots.withColumn("_opens", opens).withColumn(
-        "_session", F.sum("_opens").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
+    numbered = _numbered(slots, keys, gap_ms)
     sessions = numbered.groupBy(*keys, "_session").agg(
         F.min("_first").alias("_start"), F.max("_last").alias("_end_event"), *final
     )
@@ -174,3 +182,72 @@ def sessionize(
         duration.alias("session_duration_minutes"),
         *[F.col(m.name) for m in measures],
     )
+
+
+def label_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int) -> DataFrame:
+    """Every row of ``df`` plus ``session_start`` and ``session_end``, the bounds of the session it belongs to.
+
+    The sessions are those of ``sessionize``. Rows with a null time stay, with
+    null bounds. All events of a slot share a session, so rows find theirs by
+    (key, slot) with an ordinary equality join instead of a join on intervals,
+    and a hot key's rows are spread over its slots. The join is the last step,
+    so adaptive execution can split a slot that holds very many rows.
+    """
+    if gap_ms <= 0:
+        raise ValueError("gap must be positive")
+    names = {k: f"_key{i}" for i, k in enumerate(keys)}
+    millis = epoch_millis(time_col)
+    events = df.where(F.col(time_col).isNotNull()).select(*[F.col(k).alias(n) for k, n in names.items()], millis.alias("_t"))
+    slots = events.groupBy(*names.values(), _slot(F.col("_t"), gap_ms).alias("_slot")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last")
+    )
+    session = Window.partitionBy(*names.values(), "_session")
+    bounds = _numbered(slots, list(names.values()), gap_ms).select(
+        *names.values(),
+        "_slot",
+        millis_to_timestamp(F.min("_first").over(session)).alias("session_start"),
+        millis_to_timestamp(F.max("_last").over(session) + F.lit(gap_ms)).alias("session_end"),
+    )
+    same = _slot(millis, gap_ms) == F.col("_slot")
+    for key, name in names.items():
+        same = same & df[key].eqNullSafe(F.col(name))
+    return df.join(bounds, same, "left").select(*[df[c] for c in df.columns], "session_start", "session_end")
+
+
+def sessionize_gaps(
+    df: DataFrame, keys: Sequence[str], time_col: str, gaps_ms: Sequence[int], measures: Sequence[Measure]
+) -> DataFrame:
+    """The sessions of each of several gaps, from one pass over ``df``.
+
+    Slots as wide as the smallest gap lie within one session for every gap, so
+    rows are aggregated once; only the slots are numbered and merged once for
+    each gap. Columns: ``gap_ms``, the keys, ``session_start``, ``session_end``
+    and the measures.
+    """
+    if not gaps_ms or min(gaps_ms) <= 0:
+        raise ValueError("gaps must be positive")
+    inputs = [m.input_column().alias(f"_in{i}") for i, m in enumerate(measures) if m.kind != "rows"]
+    partial, final = _partials(measures)
+    slots = (
+        df.where(F.col(time_col).isNotNull())
+        .select(*keys, epoch_millis(time_col).alias("_t"), *inputs)
+        .groupBy(*keys, _slot(F.col("_t"), min(gaps_ms)).alias("_slot"))
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), *partial)
+    )
+    by_key = Window.partitionBy(*keys).orderBy("_first")
+    pause = F.col("_first") - F.lag("_last").over(by_key)
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = slots.withColumn("_pause", pause).withColumns(
+        {f"_session{gap}": F.count_if(F.coalesce(F.col("_pause") > gap, F.lit(True))).over(so_far) for gap in gaps_ms}
+    )
+    each = F.array(*[F.struct(F.lit(gap).cast("long").alias("gap_ms"), F.col(f"_session{gap}").alias("_session")) for gap in gaps_ms])
+    sessions = numbered.select("*", F.inline(each)).groupBy("gap_ms", *keys, "_session").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end_event"), *final
+    )
+    return sessions.select(
+        "gap_ms",
+        *keys,
+        millis_to_timestamp("_start").alias("session_start"),
+        millis_to_timestamp(F.col("_end_event") + F.col("gap_ms")).alias("session_end"),
+        *[m.name for m in measures],
+    )

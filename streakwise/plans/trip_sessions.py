@@ -52,6 +52,12 @@ def top_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.top_streaks(read_trip_sessions(spark, tables_dir), 10)
 
 
+def trip_streak_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with the bounds of its streak, to trace a long streak back to its trips."""
+    use_utc(spark)
+    return T.label_trips(read_table(spark, tables_dir, "trips"))
+
+
 def longest_streaks_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the session results, then rank them as the ``longest_streaks`` view.
 
@@ -159,3 +165,21 @@ FROM (
   FROM ({TRIP_SESSIONS_SQL})
 )
 WHERE pick = 1"""
+
+
+# Every trip with the bounds of its session; trips without a drop-off have none.
+TRIP_STREAK_LABELS_SQL = (
+    "WITH"
+    + _PREPARED_TRIPS_SQL.replace("SELECT lpep_pickup_datetime AS pickup,", "SELECT trips.*, lpep_pickup_datetime AS pickup,")
+    + """
+SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount,
+       min(dropoff) OVER session AS session_start,
+       max(dropoff) OVER session + INTERVAL 5 MINUTE AS session_end
+FROM numbered
+WINDOW session AS (PARTITION BY pu, dl, session_no)
+UNION ALL
+SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount,
+       NULL, NULL
+FROM trips
+WHERE lpep_dropoff_datetime IS NULL"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streakwise.functions.numbers import nan_to_null
 from streakwise.functions.times import epoch_millis, to_millis_timestamp
 from streakwise.operators.ranking import best_per_key, global_row_number, top_k
-from streakwise.operators.sessions import Measure, minutes, sessionize
+from streakwise.operators.sessions import Measure, label_sessions, minutes, sessionize
 
 # The seven trip fields that the session job consumes, in message order.
 TRIP_COLUMNS = [
@@ -114,6 +114,15 @@ def trip_sessions(df: DataFrame, *, whole_minutes: bool = False, revenue: bool =
     )
 
 
+def label_trips(df: DataFrame) -> DataFrame:
+    """The seven columns of every trip as they are, plus the bounds of the session that it counts towards.
+
+    Trips without a drop-off time belong to no session: their bounds are null.
+    """
+    times = {c: F.col(c).cast("timestamp") for c in TRIP_COLUMNS if c.endswith("datetime")}
+    return label_sessions(df.select(*TRIP_COLUMNS).withColumns(times), KEYS, "lpep_dropoff_datetime", SESSION_GAP_MS)
+
+
 def streak_order() -> list[Column]:
     """Longest first; ties by zones (nulls last), then earliest start."""
     return [

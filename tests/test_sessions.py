@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streakwise import trips as T
-from streakwise.operators.sessions import Measure, minutes, sessionize
+from streakwise.operators.sessions import Measure, label_sessions, minutes, sessionize
 
 BASE = dt.datetime(2019, 10, 1)
 
@@ -156,3 +156,30 @@ def test_hot_key_spreads_over_slots(spark):
     out = T.trip_sessions(trips_df(spark, rows)).where("pu_location = 97").collect()
     assert len(out) == 1 and out[0].trip_count == 5000
     assert minutes(1) == 60_000
+
+
+def test_labels_of_a_table_with_most_trips_on_one_pair(spark):
+    """A hot pair's trips are spread over its time slots, and each gets the bounds that its session has."""
+    rng = random.Random(9)
+    rows = []
+    for _ in range(20_000):
+        pair = (97, 98) if rng.random() < 0.9 else (rng.choice([None, 1, 2]), rng.choice([None, 3]))
+        drop = None if rng.random() < 0.01 else BASE + dt.timedelta(seconds=rng.randrange(2_000_000))
+        rows.append((None, drop, *pair, 1, 1.0, float("nan")))
+    trips = trips_df(spark, rows)
+    labelled = T.label_trips(trips)
+    assert labelled.count() == len(rows)
+    without_drop = labelled.where("lpep_dropoff_datetime is null")
+    assert 0 < without_drop.count() == without_drop.where("session_start is null and session_end is null").count()
+    counted = labelled.where("session_start is not null").groupBy(*T.KEYS, "session_start", "session_end").count()
+    sessions = sessionize(trips, T.KEYS, "lpep_dropoff_datetime", minutes(5), [Measure("count", "rows")])
+    sessions = sessions.drop("session_duration_minutes")
+    assert counted.exceptAll(sessions).count() == sessions.exceptAll(counted).count() == 0
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "_slot" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_labels_keep_other_columns(spark):
+    rows = spark.createDataFrame([(1, at(0), "a"), (1, None, "b")], "_key0 int, session_id timestamp, note string")
+    got = label_sessions(rows.withColumnRenamed("_key0", "who"), ["who"], "session_id", minutes(5))
+    assert [(r.note, r.session_end) for r in got.orderBy("note").collect()] == [("a", at(5)), ("b", None)]

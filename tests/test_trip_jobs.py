@@ -27,6 +27,8 @@ CASES = [
     (R.streak_length_bands, R.STREAK_LENGTH_BANDS_SQL),
     (R.daily_longest_streaks, R.DAILY_LONGEST_STREAKS_SQL),
     (R.pair_streak_share, R.PAIR_STREAK_SHARE_SQL),
+    (R.session_gap_report, R.SESSION_GAP_REPORT_SQL),
+    (S.trip_streak_labels, S.TRIP_STREAK_LABELS_SQL),
 ]
 
 
