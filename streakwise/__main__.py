@@ -79,7 +79,8 @@ CSV_JOBS = {
 def publish_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     target = TopicTarget(args.servers, args.topic) if args.servers else FolderTarget(args.topic)
     sent = csv_jobs.publish_trips(spark, args.csv, target, oldest_first=args.oldest_first)
-    print(f"published {sent.records_sent} trips to {args.topic} in {sent.elapsed_seconds:.1f} s")
+    rate = f", {sent.records_per_second:.0f} a second" if sent.records_per_second else ""
+    print(f"published {sent.records_sent} trips to {args.topic} in {sent.elapsed_seconds:.1f} s{rate}")
 
 
 def stream_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows (default without --out: all)")
     parser.add_argument("--topic", help="publish, stream: a folder of message files, or a Kafka topic")
     parser.add_argument("--servers", help="publish, stream: the Kafka servers of the topic")
-    parser.add_argument("--oldest-first", action="store_true", help="publish: send one day after another")
+    parser.add_argument("--oldest-first", action="store_true", help="publish: send the trips in the order of their drop-offs")
     parser.add_argument("--checkpoint", help="stream: folder that keeps the stream's state across restarts")
     parser.add_argument("--batch-limit", type=int, help="stream: files (Kafka: messages) taken at a time at most")
     parser.add_argument("--until-done", action="store_true", help="stream: stop once all present messages are read")

@@ -28,7 +28,7 @@ from streakwise.operators import profile
 from streakwise.plans.trip_profile import NUMERIC_TRIP_COLUMNS
 from streakwise.session import fresh_dir, use_utc
 from streakwise.sources import csv_files
-from streakwise.sources.publish import FolderTarget, PublishResult, TopicTarget, publish
+from streakwise.sources.publish import FolderTarget, TopicTarget, publish
 
 log = logging.getLogger(__name__)
 
@@ -191,22 +191,18 @@ def publish_trips(
 
     Loading (reading and typing the seven columns) is done first into a
     Parquet table in ``staging_dir`` (a fresh shared folder by default), so
-    the timer covers encoding, sending and flushing only. ``oldest_first``
-    sends one drop-off day after another instead of all at once. Raises if
-    fewer messages were sent than rows loaded.
+    the timer covers sorting, encoding, sending and flushing only.
+    ``oldest_first`` sends all trips in the order of their drop-offs, across
+    files and with trips without one first, so that a stream which reads them
+    in turn finds none late. Raises if fewer messages were sent than rows loaded.
     """
     staging_dir = staging_dir or fresh_dir(spark, "loaded-trips")
-    trips_df = csv_trip_ingest(spark, path)
-    if oldest_first:
-        loaded, days = store_by_day(trips_df, staging_dir)
-        parts = [trips_of_day(loaded, day) for day in days]
-    else:
-        trips_df.write.parquet(staging_dir)
-        loaded = spark.read.parquet(staging_dir)
-        parts = [loaded]
+    csv_trip_ingest(spark, path).write.parquet(staging_dir)
+    loaded = spark.read.parquet(staging_dir)
     rows_loaded = loaded.count()
-    sent = [publish(encode_trips(part), target) for part in parts]
-    result = PublishResult(sum(s.records_sent for s in sent), sum(s.elapsed_seconds for s in sent))
+    if oldest_first:
+        loaded = loaded.orderBy(F.col("lpep_dropoff_datetime").asc_nulls_first())
+    result = publish(encode_trips(loaded), target, in_order=oldest_first)
     if result.records_sent != rows_loaded:
         raise RuntimeError(f"sent {result.records_sent} messages for {rows_loaded} loaded rows")
     log.info("published %d of %d loaded trips in %.3f s (%.0f messages/s)", result.records_sent, rows_loaded,

@@ -22,6 +22,7 @@ from streakwise.functions.times import epoch_millis
 from streakwise.plans import csv_jobs
 from streakwise.session import fresh_dir, shared_root, use_utc
 from streakwise.sources.publish import FolderTarget, publish
+from streakwise.sources.storage import move
 from streakwise.sources.tables import read_table
 from streakwise.streaming import session_job, sinks
 
@@ -32,10 +33,8 @@ def late_rows_by_step(messages: DataFrame) -> DataFrame:
     """Rows the stream drops as late, per delivery step (UTC day of arrival).
 
     One row per day with messages: ``step_date`` and ``rows_dropped`` (decoded
-    rows with a drop-off that are late). The per-day table has one row per
-    day, so the running maximum over it stays small; joining it back is left
-    to adaptive execution, which broadcasts it once its measured size is
-    below the broadcast threshold and joins by sort-merge otherwise.
+    rows with a drop-off that are late). The table of steps has one row per
+    day of the topic, a few thousand over ten years, so it is broadcast.
     """
     # each body is parsed once: the two narrow columns both passes need are stored
     shared_root(messages.sparkSession)
@@ -51,7 +50,7 @@ def late_rows_by_step(messages: DataFrame) -> DataFrame:
     )
     late = F.col("dropoff_ms") + F.lit(T.SESSION_GAP_MS) <= F.col("previous_watermark")
     return (
-        stamped.join(steps, "step_date")
+        stamped.join(F.broadcast(steps), "step_date")
         .groupBy("step_date")
         .agg(F.count_if(F.coalesce(late, F.lit(False))).alias("rows_dropped"))
     )
@@ -85,7 +84,10 @@ def live_replay(spark: SparkSession, csv_path, *, work_dir: str | None = None) -
     try:
         for day in days:
             part = "none" if day is None else dt.date.isoformat(day)
-            publish(encode_trips(csv_jobs.trips_of_day(trips, day)), FolderTarget(f"{topic}/day={part}"))
+            outgoing = f"{work_dir}/outgoing/day={part}"
+            publish(encode_trips(csv_jobs.trips_of_day(trips, day)), FolderTarget(outgoing))
+            # the stream must see a whole day or none of it: its newest trip makes the rest late
+            move(spark, outgoing, f"{topic}/day={part}")
         query.processAllAvailable()
     finally:
         query.stop()

@@ -30,6 +30,7 @@ from streakwise.functions.json_messages import encode_rows
 from streakwise.functions.times import epoch_millis
 from streakwise.operators.ranking import best_per_key, top_k
 from streakwise.sources import landing
+from streakwise.sources.storage import exists
 
 VERSION = "version"
 # Merging a micro-batch's rows into sessions within each task before the
@@ -130,12 +131,6 @@ def create_versions(spark: SparkSession, path: str, schema: str) -> None:
     spark.createDataFrame([], f"{schema}, {VERSION} bigint").write.mode("append").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def stored_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The latest stored version (below ``before`` if given), without its version column.
 
@@ -143,7 +138,7 @@ def stored_version(spark: SparkSession, path: str, schema: str, before: int | No
     from its own folder; the whole table is scanned only when that folder is
     missing (the first batch, or a table read from outside the stream).
     """
-    if before is not None and before > 0 and _exists(spark, f"{path}/{VERSION}={before - 1}"):
+    if before is not None and before > 0 and exists(spark, f"{path}/{VERSION}={before - 1}"):
         return spark.read.schema(schema).parquet(f"{path}/{VERSION}={before - 1}")
     stored = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(path)
     if before is not None:
