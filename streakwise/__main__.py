@@ -12,7 +12,8 @@ not exist yet, or printed with ``--show``.
 
 ``publish`` sends the trips of CSV files as messages; ``stream`` turns messages
 into sessions as they arrive, written to ``--out`` or printed. ``--topic`` is a
-folder of message files, or with ``--servers`` a Kafka topic.
+folder of message files, or with ``--servers`` a Kafka topic. ``open_streaks``
+lists the streaks that the stream with ``--checkpoint`` still holds open.
 """
 
 from __future__ import annotations
@@ -63,6 +64,9 @@ TABLE_JOBS = {
     "landing_roundtrip": landing_jobs.landing_roundtrip,
     "streak_length_bands": streak_reports.streak_length_bands,
     "daily_longest_streaks": streak_reports.daily_longest_streaks,
+    "session_gap_report": streak_reports.session_gap_report,
+    "trip_streak_labels": trip_sessions.trip_streak_labels,
+    "watermark_delay_report": stream_jobs.watermark_delay_report,
 }
 
 CSV_JOBS = {
@@ -96,7 +100,7 @@ def stream_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="streakwise", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted([*TABLE_JOBS, *CSV_JOBS, "csv_to_trip_table", "publish", "stream"]))
+    parser.add_argument("job", choices=sorted([*TABLE_JOBS, *CSV_JOBS, "csv_to_trip_table", "publish", "stream", "open_streaks"]))
     parser.add_argument("--tables", help="folder holding <name>.parquet tables")
     parser.add_argument("--csv", help="CSV files: a folder, a glob or a file")
     parser.add_argument("--out", help="where to write the result")
@@ -105,11 +109,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--topic", help="publish, stream: a folder of message files, or a Kafka topic")
     parser.add_argument("--servers", help="publish, stream: the Kafka servers of the topic")
     parser.add_argument("--oldest-first", action="store_true", help="publish: send the trips in the order of their drop-offs")
-    parser.add_argument("--checkpoint", help="stream: folder that keeps the stream's state across restarts")
+    parser.add_argument("--checkpoint", help="stream, open_streaks: folder that keeps the stream's state across restarts")
     parser.add_argument("--batch-limit", type=int, help="stream: files (Kafka: messages) taken at a time at most")
     parser.add_argument("--until-done", action="store_true", help="stream: stop once all present messages are read")
     args = parser.parse_args(argv)
-    needed = {"publish": ("csv", "topic"), "stream": ("topic", "checkpoint")}.get(args.job, ())
+    needed = {"publish": ("csv", "topic"), "stream": ("topic", "checkpoint"), "open_streaks": ("checkpoint",)}.get(args.job, ())
     if missing := [name for name in needed if not getattr(args, name)]:
         parser.error(f"{args.job} needs --{' and --'.join(missing)}")
 
@@ -127,6 +131,9 @@ def main(argv: list[str] | None = None) -> int:
         if not args.csv:
             parser.error(f"{args.job} needs --csv")
         result = CSV_JOBS[args.job](spark, args.csv)
+    elif args.job == "open_streaks":
+        use_utc(spark)
+        result = session_job.open_sessions(spark, args.checkpoint)
     else:
         if not args.tables:
             parser.error(f"{args.job} needs --tables")

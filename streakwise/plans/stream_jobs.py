@@ -5,6 +5,12 @@ topic is delivered in daily steps (each step processed fully before the next):
 a row of step ``d`` is late when its drop-off plus the gap is at or before
 ``W(d-1)``, the latest drop-off of the earlier steps minus the watermark delay.
 
+``watermark_delay_report`` shows how many trips are later than the 5-second
+watermark and than longer ones, to choose the delay.
+
+``audit_sessions`` compares what the stream emitted with the batch sessions of
+the same topic, and says which streaks late trips left wrong or missing.
+
 ``live_replay`` runs the project end to end: the session job reads the topic
 while historical trips are published into it, oldest day first.
 """
@@ -12,13 +18,17 @@ while historical trips are published into it, oldest day first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise import trips as T
-from streakwise.functions.json_messages import encode_trips, parse_messages
+from streakwise.functions.json_messages import decode_messages, encode_trips, parse_messages
 from streakwise.functions.times import epoch_millis
+from streakwise.operators.running import max_before
 from streakwise.plans import csv_jobs
 from streakwise.session import fresh_dir, shared_root, use_utc
 from streakwise.sources.publish import FolderTarget, publish
@@ -62,6 +72,77 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_by_step(read_table(spark, tables_dir, "trip_messages"))
 
 
+# The watermark delays compared: 5 seconds, a minute, an hour, and one to seven days.
+DELAYS = [5, 60, 3600, *(day * 86_400 for day in range(1, 8))]
+
+
+def lateness(trips: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """For each delay in seconds: all trips, those that arrive later than it allows, and their share.
+
+    ``trips`` has ``timestamp`` (arrival) and ``lpep_dropoff_datetime``; trips
+    without a drop-off are ignored. A trip is late when a trip that arrived
+    strictly earlier was dropped off more than the delay after it.
+    """
+    arrived = trips.where(F.col("lpep_dropoff_datetime").isNotNull()).select(
+        F.unix_micros("timestamp").alias("arrival"), epoch_millis("lpep_dropoff_datetime").alias("dropoff_ms")
+    )
+    # trips equal in both times are as late as each other
+    distinct = arrived.groupBy("arrival", "dropoff_ms").agg(F.count(F.lit(1)).alias("n"))
+    lag = F.col("latest") - F.col("dropoff_ms")
+    late = [F.sum(F.when(lag > F.lit(delay * 1000), F.col("n")).otherwise(0)).alias(f"late_{delay}") for delay in delays]
+    totals = max_before(distinct, "arrival", "dropoff_ms", "latest").agg(F.sum("n").alias("trips"), *late)
+    each = [F.struct(F.lit(delay).alias("delay_seconds"), F.col(f"late_{delay}").alias("late")) for delay in delays]
+    return totals.select(F.coalesce("trips", F.lit(0)).alias("trips"), F.inline(F.array(*each))).select(
+        "delay_seconds",
+        "trips",
+        F.coalesce("late", F.lit(0)).alias("late_trips"),
+        F.try_divide("late", "trips").alias("late_share"),
+    )
+
+
+def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips of the topic are too late for watermark delays from 5 seconds to a week."""
+    use_utc(spark)
+    return lateness(decode_messages(read_table(spark, tables_dir, "trip_messages"), keep=["timestamp"]), DELAYS)
+
+
+def audit_sessions(emitted: DataFrame, batch: DataFrame, trips: DataFrame) -> DataFrame:
+    """Sessions of the stream and of the batch job side by side, matched on zones and start.
+
+    ``status`` is ``same``, ``changed`` (another end or trip count) or
+    ``stream_only``; a session that only the batch has is ``open`` if it ends
+    after the watermark that ``trips`` leave behind, so the stream will still
+    emit it, and else ``missing``.
+    """
+    final = trips.agg(F.max(epoch_millis("lpep_dropoff_datetime"))).first()[0]
+    watermark = F.lit(None if final is None else final - WATERMARK_DELAY_MS).cast("bigint")
+    names = [*T.KEY_NAMES, "session_start"]
+
+    def side(sessions: DataFrame, name: str) -> DataFrame:
+        return sessions.select(
+            *[F.col(n).alias(f"{name}_{n}") for n in names],
+            F.col("session_end").alias(f"{name}_end"),
+            F.col("trip_count").alias(f"{name}_trip_count"),
+        )
+
+    one, other = side(emitted, "stream"), side(batch, "batch")
+    same_session = reduce(and_, [one[f"stream_{n}"].eqNullSafe(other[f"batch_{n}"]) for n in names])
+    equal = (F.col("stream_end") == F.col("batch_end")) & (F.col("stream_trip_count") == F.col("batch_trip_count"))
+    status = (
+        F.when(F.col("batch_end").isNull(), "stream_only")
+        .when(F.col("stream_end").isNull(), F.when(epoch_millis("batch_end") > watermark, "open").otherwise("missing"))
+        .when(equal, "same")
+        .otherwise("changed")
+    )
+    # a session always has an end, while its zones may be null on both sides
+    key = [
+        F.when(F.col("stream_end").isNotNull(), F.col(f"stream_{n}")).otherwise(F.col(f"batch_{n}")).alias(n) for n in names
+    ]
+    return one.join(other, same_session, "full").select(
+        *key, "stream_end", "batch_end", "stream_trip_count", "batch_trip_count", status.alias("status")
+    )
+
+
 def live_replay(spark: SparkSession, csv_path, *, work_dir: str | None = None) -> DataFrame:
     """Publish trip files into a topic folder while the session job reads it.
 

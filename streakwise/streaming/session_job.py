@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from streakwise import trips as T
 from streakwise.functions.json_messages import decode_messages
@@ -113,3 +114,28 @@ def session_stream(messages: DataFrame, *, revenue: bool = False) -> DataFrame:
         (span_ms / F.lit(60000.0)).alias("session_duration_minutes"),
         *[m.name for m in measures],
     )
+
+
+def open_sessions(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """The sessions that the stream with this checkpoint still holds open, as its state store has them.
+
+    ``trip_count`` is that of the trips so far, and ``session_end`` moves on with
+    each further trip. By default the state after the last finished micro-batch
+    is read; reading it does not touch the stream.
+    """
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    stored = reader.load(checkpoint)
+    # The stored row: both keys, the window, then what the measures need, in their order; trips are counted first.
+    # Some of its names occur twice, so the fields are renamed by position.
+    fields = stored.schema["value"].dataType.fields
+    names = ["pu_location", "do_location", "window", "trip_count", *(f"measure_{i}" for i in range(4, len(fields)))]
+    renamed = StructType([StructField(name, field.dataType) for name, field in zip(names, fields, strict=True)])
+    return stored.select(F.col("value").cast(renamed).alias("value")).select(
+        "value.pu_location",
+        "value.do_location",
+        F.col("value.window.start").alias("session_start"),
+        F.col("value.window.end").alias("session_end"),
+        "value.trip_count",
+    )

@@ -2,10 +2,10 @@
 
 * ``FolderSink``: Spark's file sink, which records committed batches in its own
   log, so a retried batch is not written twice.
-* ``MessageFolderSink``: JSON messages dealt in turn to numbered partitions; a
-  retried batch replaces its own folder.
-* ``ConsoleSink``: prints each batch (for watching a job, not for delivery).
-* ``TopicSink``: JSON messages to a Kafka topic, spread round-robin over its
+* ``MessageFolderSink``: JSON messages dealt in turn to numbered partitions over
+  the whole run; a retried batch replaces its own folder.
+* ``ConsoleSink``: prints each session (for watching a job, not for delivery).
+* ``TopicSink``: JSON messages to a Kafka topic, dealt in turn to its
   partitions. Kafka appends are at-least-once.
 * ``LandingSink``: a relational landing table; each batch overwrites only its
   own ``batch_id`` partition, so a retried batch replaces its rows.
@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streakwise import trips as T
 from streakwise.functions.json_messages import encode_rows
 from streakwise.functions.times import epoch_millis
-from streakwise.operators.ranking import best_per_key, top_k
+from streakwise.operators.ranking import best_per_key, global_row_number, top_k
 from streakwise.sources import landing
 from streakwise.sources.storage import exists
 
@@ -49,7 +49,7 @@ class FolderSink:
 
 @dataclass(frozen=True)
 class MessageFolderSink:
-    """Sessions as JSON text messages, one per line, under ``path/batch=<id>/partition=<number>``."""
+    """Sessions as JSON messages under ``path/batch=<id>``, each with its ``partition`` and its ``offset`` there."""
 
     path: str
     partitions: int = 4
@@ -57,7 +57,7 @@ class MessageFolderSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Every session as a line on the standard output of the driver."""
+    """Every session as a line ``+I | value | ...`` on the standard output of the driver."""
 
 
 @dataclass(frozen=True)
@@ -86,29 +86,55 @@ class PairBestSink:
     path: str
 
 
-def print_batch(messages: DataFrame, batch_id: int) -> None:
-    """Print every message of a micro-batch, fetched a partition at a time."""
-    for row in messages.toLocalIterator():
+def session_lines(sessions: DataFrame) -> DataFrame:
+    """``value``: each session as an inserted row, its values in full and separated by bars."""
+    values = []
+    for column in sessions.schema.fields:
+        value = F.col(column.name)
+        if column.dataType.typeName().startswith("timestamp"):
+            value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSS")
+        values.append(F.coalesce(value.cast("string"), F.lit("NULL")))
+    return sessions.select(F.concat_ws(" | ", F.lit("+I"), *values).alias("value"))
+
+
+def print_batch(lines: DataFrame, batch_id: int) -> None:
+    """Print every line of a micro-batch, fetched a partition at a time."""
+    for row in lines.toLocalIterator():
         print(row.value, flush=True)
 
 
-def deal_in_turn(messages: DataFrame, partitions: int) -> DataFrame:
-    """``messages`` plus ``partition``: each task deals its rows in turn, starting at its own number."""
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return messages.withColumn("partition", F.pmod(place + F.spark_partition_id(), F.lit(partitions)).cast("int"))
+def number_messages(messages: DataFrame, batch_id: int, numbers: str) -> DataFrame:
+    """``messages`` plus ``number``, which counts from 0 over all micro-batches of a run.
+
+    Each micro-batch stores under ``numbers`` where the next one begins. A
+    retried micro-batch starts from the same number again, and sorting its
+    messages gives each the number it had.
+    """
+    spark = messages.sparkSession
+    before = stored_version(spark, numbers, NUMBERS_SCHEMA, before=batch_id)
+    first = 0 if before is None else before.first()[0]
+    numbered = global_row_number(messages, [F.col("value")], "number").withColumn("number", F.col("number") + F.lit(first - 1))
+    _write_version(numbered.agg((F.count(F.lit(1)) + F.lit(first)).alias("following")), numbers, batch_id)
+    return numbered
+
+
+def in_turn(partitions: int) -> Column:
+    return F.pmod("number", F.lit(partitions)).cast("int").alias("partition")
 
 
-def write_messages(sink: MessageFolderSink):
+def write_messages(sink: MessageFolderSink, numbers: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        dealt = deal_in_turn(batch, sink.partitions)
-        dealt.write.mode("overwrite").partitionBy("partition").text(f"{sink.path}/batch={batch_id}")
+        numbered = number_messages(batch, batch_id, numbers)
+        offset = F.floor(F.col("number") / sink.partitions).alias("offset")
+        numbered.select(in_turn(sink.partitions), offset, "value").write.mode("overwrite").parquet(f"{sink.path}/batch={batch_id}")
 
     return write
 
 
-def send_messages(sink: TopicSink, options: dict):
+def send_messages(sink: TopicSink, options: dict, numbers: str):
     def send(batch: DataFrame, batch_id: int) -> None:
-        deal_in_turn(batch, sink.partitions).write.format("kafka").options(**options).save()
+        numbered = number_messages(batch, batch_id, numbers)
+        numbered.select(in_turn(sink.partitions), "value").write.format("kafka").options(**options).save()
 
     return send
 
@@ -124,6 +150,8 @@ TOP_SCHEMA = (
     "total_tips double, streak_rank bigint"
 )
 PAIR_SCHEMA = TOP_SCHEMA.rsplit(",", 1)[0]
+NUMBERS_SCHEMA = "following bigint"
+RESULT_MESSAGE_SCHEMA = "partition int, offset bigint, value string"
 
 
 def create_versions(spark: SparkSession, path: str, schema: str) -> None:
@@ -238,14 +266,17 @@ def _start(sessions: DataFrame, sink, checkpoint: str, query_name, trigger) -> S
 
     if isinstance(sink, FolderSink):
         return writer(sessions).format(sink.format).option("path", sink.path).start()
+    numbers = f"{checkpoint.rstrip('/')}-numbers"
     if isinstance(sink, MessageFolderSink):
-        return writer(session_messages(sessions)).foreachBatch(write_messages(sink)).start()
+        create_versions(sessions.sparkSession, numbers, NUMBERS_SCHEMA)
+        return writer(session_messages(sessions)).foreachBatch(write_messages(sink, numbers)).start()
     if isinstance(sink, ConsoleSink):
-        return writer(session_messages(sessions)).foreachBatch(print_batch).start()
+        return writer(session_lines(sessions)).foreachBatch(print_batch).start()
     if isinstance(sink, TopicSink):
         options = {"kafka.bootstrap.servers": sink.bootstrap_servers, "topic": sink.topic, **sink.options}
         if sink.partitions:
-            return writer(session_messages(sessions)).foreachBatch(send_messages(sink, options)).start()
+            create_versions(sessions.sparkSession, numbers, NUMBERS_SCHEMA)
+            return writer(session_messages(sessions)).foreachBatch(send_messages(sink, options, numbers)).start()
         options.setdefault("kafka.partitioner.class", "org.apache.kafka.clients.producer.RoundRobinPartitioner")
         return writer(session_messages(sessions)).format("kafka").options(**options).start()
     if isinstance(sink, LandingSink):

@@ -28,12 +28,12 @@ STEPS = [
 ]
 
 
-def body(key, time):
+def body(key, time, tip=1.0):
     pu, do = KEYS[key]
     drop = None if time is None else f"2019-10-01 {time}"
     return json.dumps({"lpep_pickup_datetime": "2019-10-01 00:00:00", "lpep_dropoff_datetime": drop,
                        "PULocationID": pu, "DOLocationID": do, "passenger_count": 1,
-                       "trip_distance": 1.0, "tip_amount": 1.0})
+                       "trip_distance": 1.0, "tip_amount": tip})
 
 
 def at(time):
@@ -158,12 +158,48 @@ def test_bounded_batches_of_ordered_files_give_the_same_sessions(spark, tmp_path
         ((1, 1), at("00:00:00"), at("00:11:00"), 3), ((1, 1), at("00:20:00"), at("00:25:00"), 1)]
 
 
-def test_messages_fill_partitions_evenly(spark, tmp_path):
-    sink = sinks.MessageFolderSink(str(tmp_path / "topic"), 4)
-    batch = spark.range(0, 102, 1, 3).selectExpr("cast(id as string) as value")
-    for _ in range(2):  # a retried batch replaces its messages
-        sinks.write_messages(sink)(batch, 0)
-    stored = spark.read.text(sink.path)
-    assert sorted(int(row.value) for row in stored.collect()) == list(range(102))
-    counts = [row["count"] for row in stored.groupBy("partition").count().collect()]
-    assert len(counts) == 4 and max(counts) - min(counts) <= 3
+def test_messages_are_dealt_in_turn_over_a_whole_run(spark, tmp_path):
+    sink, numbers = sinks.MessageFolderSink(str(tmp_path / "topic"), 4), str(tmp_path / "numbers")
+    sinks.create_versions(spark, numbers, sinks.NUMBERS_SCHEMA)
+    write = sinks.write_messages(sink, numbers)
+    batches = [spark.range(a, b, 1, 3).selectExpr("cast(1000 + id as string) as value") for a, b in [(0, 9), (9, 9), (9, 110)]]
+    for batch_id, batch in enumerate(batches):
+        write(batch, batch_id)
+        stored = [tuple(r)[:3] for r in spark.read.schema(sinks.RESULT_MESSAGE_SCHEMA).parquet(sink.path).collect()]
+        write(batch.repartition(5), batch_id)  # a retried batch gives every message its place again
+        again = [tuple(r)[:3] for r in spark.read.schema(sinks.RESULT_MESSAGE_SCHEMA).parquet(sink.path).collect()]
+        assert sorted(stored) == sorted(again)
+    assert sorted(again) == sorted((n % 4, n // 4, str(1000 + n)) for n in range(110))
+
+
+def test_open_sessions_are_listed_from_the_state(spark, tmp_path):
+    root = str(tmp_path)
+    run(spark, root, lambda _: sinks.FolderSink(os.path.join(root, "out")))
+    state = os.path.join(root, "checkpoint")
+
+    def listed(batch_id=None):
+        return {((r.pu_location, r.do_location), r.session_start, r.session_end, r.trip_count)
+                for r in session_job.open_sessions(spark, state, batch_id).collect()}
+
+    assert listed() == {((9, 9), at("01:00:00"), at("01:05:00"), 1)}
+    # after the first step and the micro-batch that closes A's session
+    assert listed(1) == {((2, 2), at("00:04:00"), at("00:13:00"), 2), ((9, 9), at("00:10:00"), at("00:15:00"), 1)}
+
+
+def test_open_sessions_count_trips_without_a_tip(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "a.txt").write_text(body("A", "00:00:00", None) + "\n" + body("A", "00:01:00") + "\n")
+    stream = session_job.session_stream(session_job.read_message_folder(spark, str(tmp_path / "topic")))
+    state = str(tmp_path / "state")
+    sinks.start(stream, sinks.FolderSink(str(tmp_path / "out")), state, trigger={"availableNow": True}).awaitTermination()
+    assert [r.trip_count for r in session_job.open_sessions(spark, state).collect()] == [2]
+
+
+def test_printed_lines_hold_every_value(spark, tmp_path, capsys):
+    run(spark, str(tmp_path), lambda _: sinks.ConsoleSink())
+    lines = [line.split(" | ") for line in capsys.readouterr().out.splitlines() if line.startswith("+I")]
+    assert sorted(lines) == sorted(
+        ["+I", str(key[0]), str(key[1]), f"{start}.000", f"{end}.000", str((end - start).total_seconds() / 60), str(n), str(n),
+         f"{n:.1f}", f"{n:.1f}", "1.0"] for key, start, end, n in EXPECTED)
+    empty = spark.createDataFrame([(None,) * 10], T.SESSION_SCHEMA)
+    assert sinks.session_lines(empty).first().value == " | ".join(["+I"] + ["NULL"] * 10)
