@@ -27,7 +27,7 @@ from streakwise.functions.times import text_to_millis_timestamp
 from streakwise.operators import profile
 from streakwise.plans.trip_profile import NUMERIC_TRIP_COLUMNS
 from streakwise.session import fresh_dir, use_utc
-from streakwise.sources import csv_files
+from streakwise.sources import csv_files, quoted_csv
 from streakwise.sources.publish import FolderTarget, TopicTarget, publish
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,18 @@ def typed_lines(lines: DataFrame, schema: str, keep: Sequence[str] = ()) -> Data
     return text.select(*keep, *[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in struct.fields])
 
 
+def quoted_csv_ingest(spark: SparkSession, path: Paths, schema: str) -> DataFrame:
+    """Records of CSV files whose quoted fields may hold line breaks, typed by ``schema``.
+
+    Columns are matched by header name. Text stays as it is, white space
+    included; empty fields and those that do not fit their type are null.
+    """
+    use_utc(spark)
+    fields = T.StructType.fromDDL(schema).fields
+    text = quoted_csv.read_by_header(spark, path, [f.name for f in fields])
+    return text.select(*[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in fields])
+
+
 def csv_trip_ingest(spark: SparkSession, path: Paths) -> DataFrame:
     """The seven trip columns of every data line, typed."""
     return read_typed(spark, path, trips.TRIP_SCHEMA)
