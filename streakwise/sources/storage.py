@@ -25,6 +25,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling code has made in this run."""
+    fs, located = file_system(spark, folder)
+    fs.delete(located, True)
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The files directly in ``folder`` that Spark reads, by name; none if the folder is missing."""
     fs, located = file_system(spark, folder)

@@ -30,9 +30,8 @@ from streakwise.functions.json_messages import encode_rows
 from streakwise.functions.times import epoch_millis
 from streakwise.operators.ranking import best_per_key, global_row_number, top_k
 from streakwise.sources import landing
-from streakwise.sources.storage import exists
+from streakwise.sources.versions import create_versions, stored_version, write_version
 
-VERSION = "version"
 # Merging a micro-batch's rows into sessions within each task before the
 # shuffle sends a hot zone pair's partial sessions instead of every row, but
 # the late-row check then sees partial sessions: a late row merged with an
@@ -114,7 +113,7 @@ def number_messages(messages: DataFrame, batch_id: int, numbers: str) -> DataFra
     before = stored_version(spark, numbers, NUMBERS_SCHEMA, before=batch_id)
     first = 0 if before is None else before.first()[0]
     numbered = global_row_number(messages, [F.col("value")], "number").withColumn("number", F.col("number") + F.lit(first - 1))
-    _write_version(numbered.agg((F.count(F.lit(1)) + F.lit(first)).alias("following")), numbers, batch_id)
+    write_version(numbered.agg((F.count(F.lit(1)) + F.lit(first)).alias("following")), numbers, batch_id)
     return numbered
 
 
@@ -154,39 +153,6 @@ NUMBERS_SCHEMA = "following bigint"
 RESULT_MESSAGE_SCHEMA = "partition int, offset bigint, value string"
 
 
-def create_versions(spark: SparkSession, path: str, schema: str) -> None:
-    """Make sure the versioned table's folder exists (an empty append creates it)."""
-    spark.createDataFrame([], f"{schema}, {VERSION} bigint").write.mode("append").parquet(path)
-
-
-def stored_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """The latest stored version (below ``before`` if given), without its version column.
-
-    Every micro-batch writes a version, so the previous one is read directly
-    from its own folder; the whole table is scanned only when that folder is
-    missing (the first batch, or a table read from outside the stream).
-    """
-    if before is not None and before > 0 and exists(spark, f"{path}/{VERSION}={before - 1}"):
-        return spark.read.schema(schema).parquet(f"{path}/{VERSION}={before - 1}")
-    stored = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(path)
-    if before is not None:
-        stored = stored.where(F.col(VERSION) < before)
-    latest = stored.agg(F.max(VERSION)).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col(VERSION) == latest).drop(VERSION)
-
-
-def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-    (
-        rows.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(path)
-    )
-
-
 def merge_top_streaks(sink: TopStreaksSink):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -194,7 +160,7 @@ def merge_top_streaks(sink: TopStreaksSink):
         previous = stored_version(spark, sink.path, TOP_SCHEMA, before=batch_id)
         candidates = emitted if previous is None else emitted.unionByName(previous.drop("streak_rank"))
         best = top_k(candidates, T.streak_order(), sink.k, "streak_rank").select(*T.RANKED_COLUMNS)
-        _write_version(best, sink.path, batch_id)
+        write_version(best, sink.path, batch_id)
 
     return merge
 
@@ -208,7 +174,7 @@ def merge_pair_best(sink: PairBestSink):
         best = best_per_key(
             candidates, T.KEY_NAMES, [F.col("session_duration_minutes"), -epoch_millis("session_start")]
         )
-        _write_version(best.select(*[c for c in T.SESSION_COLUMNS if c != "avg_tip"]), sink.path, batch_id)
+        write_version(best.select(*[c for c in T.SESSION_COLUMNS if c != "avg_tip"]), sink.path, batch_id)
 
     return merge
 
