@@ -31,7 +31,7 @@ def landing_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reset a fresh landing table, append every stored row once, read it back."""
     use_utc(spark)
-    table = landing.shared_table(spark, LANDING_NAME)
+    table = landing.new_table(spark, LANDING_NAME)
     landing.reset(spark, table)
     landing.append(read_table(spark, tables_dir, LANDING_NAME), table)
     return landing.scan(spark, table)

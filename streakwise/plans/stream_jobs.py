@@ -143,6 +143,20 @@ def audit_sessions(emitted: DataFrame, batch: DataFrame, trips: DataFrame) -> Da
     )
 
 
+def hand_over(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(closed, open)``: what a batch job makes of a topic's past before the stream takes over.
+
+    ``closed`` has the sessions that no later trip can change, as the stream
+    would have emitted them; ``open`` the trips of all others. The stream starts
+    with the open trips as its first input. The latest drop-off is always among
+    them, so the stream also judges lateness as if it had read everything.
+    """
+    latest = history.agg(F.max(epoch_millis("lpep_dropoff_datetime"))).first()[0]
+    watermark = F.lit(None if latest is None else latest - WATERMARK_DELAY_MS).cast("bigint")
+    over = epoch_millis("session_end") <= watermark
+    return T.trip_sessions(history).where(over), T.label_trips(history).where(~over).select(*T.TRIP_COLUMNS)
+
+
 def live_replay(spark: SparkSession, csv_path, *, work_dir: str | None = None) -> DataFrame:
     """Publish trip files into a topic folder while the session job reads it.
 

@@ -14,6 +14,8 @@ are at-least-once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def replace_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Make ``rows`` the whole content of partition ``batch_id`` of ``table``."""
     spark = rows.sparkSession
     columns = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
-    view = f"landing_batch_{batch_id}"
+    view = f"landing_batch_{uuid.uuid4().hex}"
     rows.select(*columns).createOrReplaceTempView(view)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) "
@@ -100,7 +102,10 @@ def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 DATABASE = "streakwise_landing"
 
 
-def shared_table(spark: SparkSession, name: str, database: str = DATABASE) -> str:
-    """``database.name``, creating the database under the shared folder if it is missing."""
+def new_table(spark: SparkSession, name: str, database: str = DATABASE) -> str:
+    """A table name for one run, so that a later run leaves earlier results alone.
+
+    The database is created under the shared folder if it is missing.
+    """
     ensure_database(spark, database, fresh_dir(spark, f"{database}.db"))
-    return f"{database}.{name}"
+    return f"{database}.{name}_{uuid.uuid4().hex[:12]}"

@@ -102,7 +102,7 @@ def test_retried_batches_change_nothing(spark, tmp_path):
 
     batch = spark.createDataFrame(
         [(1, 1, at("00:00:00"), at("00:05:00"), 5.0, 1, 1, 1.0, 1.0, 1.0)], T.SESSION_SCHEMA)
-    table = landing.shared_table(spark, "retry_check")
+    table = landing.new_table(spark, "retry_check")
     landing.reset_batches(spark, table, T.SESSION_SCHEMA)
     for _ in range(2):
         landing.replace_batch(batch, table, 7)
