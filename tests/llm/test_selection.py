@@ -109,3 +109,35 @@ def test_page_texts(spark):
     assert got == [(1, "A title\nFish & chips for all\nEnd", 32), (2, "", 0), (3, "", 0), (4, "", 0)]
     prose = "It was the best of times and it was the worst of times, and that is all there is to say of it."
     assert main_text(f"<ul><li><a>Home</a></ul><h2>Short</h2><p>{prose}</p><p>{prose}</p><div><a>More</a></div>") == f"Short\n{prose}\n{prose}"
+
+
+# Made-up pages for the test: an English, a Russian and a Chinese paragraph.
+PARAGRAPHS = {
+    "en": "The house of the man is on the hill and it was built by his father for the family in that year. ",
+    "ru": "Дом этого человека стоит на холме, и его построил отец семьи в том году, когда была война. ",
+    "zh": "这座房子坐落在山上，是他的父亲在那一年为家人建造的，当时战争刚刚结束。",
+}
+
+
+@pytest.mark.parametrize("language", list(PARAGRAPHS))
+@pytest.mark.parametrize("article", [True, False])
+@pytest.mark.parametrize(
+    "frame",
+    ["", 'class="overflow-hidden"', 'class="no-sidebar"', 'id="search-results-page"', 'aria-hidden="false"', 'class="sidebar wide"'],
+)
+def test_frames_and_languages_do_not_lose_the_text(language, article, frame):
+    text = PARAGRAPHS[language] * 2
+    inner = f"<h1>Title</h1><p>{text}</p><p>{text}</p>"
+    inner = f"<article>{inner}</article>" if article else inner
+    page = (
+        f"<body><nav><a href=x>Home</a></nav><div {frame}>{inner}"
+        f'<div class="comments-area"><article><p>{text} spam</p></article></div></div>'
+        f'<div class="site-footer"><p>{text} legal</p></div><p hidden>{text} gone</p></body>'.replace("<p hidden", "<div hidden><p")
+    )
+    assert main_text(page) == "\n".join(["Title", text.strip(), text.strip()])
+
+
+def test_short_blocks_follow_their_nearest_neighbour():
+    text, links = PARAGRAPHS["en"], "<p><a href=x>" + "More of these " * 8 + "</a></p>"
+    page = f"<body>{links}<p>Near links</p><div><p>lorem</p></div>{links}<h2>Heading</h2><p>{text}</p><p>Caption</p><p>{text}</p></body>"
+    assert main_text(page).split("\n") == ["Heading", text.strip(), "Caption", text.strip()]
