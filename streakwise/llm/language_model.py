@@ -9,9 +9,10 @@ the way. As histories are short, the tokens before a position tell its state,
 so a whole slice of texts takes its steps at once.
 
 Every token of the corpus is counted, and the table of counts grows with it.
-Tasks get the part whose size is bounded: tokens with a share of at least
-``COMMON`` of all tokens, and n-grams of tokens with a share of ``CORE``. Rarer
-tokens of a text are looked up in the table of counts by a join.
+Tasks get the part that fits in their memory: the ``MOST_TOKENS`` most frequent
+tokens, and for each length the ``MOST_ARCS`` most frequent n-grams of these that
+occur twice or more. Only a corpus with more of them than that loses the rarest.
+Rarer tokens of a text are looked up in the table of counts by a join.
 
 Probabilities are discounted counts: what the discount takes from known tokens
 goes to a single unknown token, so that they sum to one for each history.
@@ -34,12 +35,14 @@ from pyspark.sql import functions as F
 
 from streakwise.llm.words import hash_words, split_words, text_slices, windows
 
-COMMON = 1e-6  # so at most a million tokens
-CORE = 1e-5
-FREQUENT = 1e-6  # share of an n-gram that becomes an arc
-LEAST = 3  # occurrences of such an n-gram
+MOST_TOKENS = 1 << 20
+MOST_ARCS = 3 << 19
+LEAST = 2  # occurrences of an n-gram that becomes an arc
 ORDER = 3
 
+# Counts from which a table can be cut, about a fifth apart.
+_CUTS = sorted({int(1.2**power) for power in range(200)})
+
 _END = np.uint64(0x2545F4914F6CDD1D)
 _FLUSH = 2_000_000
 
@@ -103,27 +106,42 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def count_ngrams(docs: DataFrame, core: np.ndarray, least: int) -> pa.Table:
-    """``parts`` (token hashes), ``n`` of each n-gram of ``core`` tokens that occurs ``least`` times."""
+def most_frequent(table: DataFrame, most: int) -> pa.Table:
+    """The rows of ``table`` with the greatest ``n``, ``most`` at most; rows with equal ``n`` stay or go together."""
+    sizes = table.agg(*[F.count_if(F.col("n") >= cut) for cut in _CUTS]).first()
+    least = next(cut for cut, size in zip(_CUTS, sizes, strict=True) if size <= most)
+    return table.where(F.col("n") >= least).toArrow()
+
+
+def count_ngrams(docs: DataFrame, common: np.ndarray, pairs: np.ndarray | None = None) -> pa.Table:
+    """``code, n`` of repeated pairs of common tokens, or given the codes of ``pairs``, of triples made of two of them.
+
+    A code is a number in base ``len(common) + 1``, so its tokens can be told from it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((common, pairs))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(found: list[np.ndarray]) -> pa.RecordBatch:
             codes, counts = np.unique(np.concatenate(found), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
+        common, kept = shared.value
+        base = len(common) + 1
         found, size = [], 0
         for batch in text_slices(batches):
             offsets, tokens = token_sequence(batch.column("text"))
-            at, known = _found(core, tokens)
-            # An n-gram's code is a number in base len(core) + 1, so its tokens can be told from it.
+            at, known = _found(common, tokens)
             codes = np.where(known, at + 1, 0)
             first = np.zeros(len(tokens), bool)
             first[offsets[:-1]] = True
             pair = (codes[:-1] > 0) & (codes[1:] > 0) & ~first[1:]
-            pairs = codes[:-1] * (len(core) + 1) + codes[1:]
-            triple = pair[:-1] & pair[1:]
-            found += [pairs[pair], (pairs[:-1] * (len(core) + 1) + codes[2:])[triple]]
-            size += len(found[-1]) + len(found[-2])
+            own = codes[:-1] * base + codes[1:]
+            if kept is None:
+                found.append(own[pair])
+            else:
+                pair[pair] = _found(kept, own[pair])[1]
+                found.append((own[:-1] * base + codes[2:])[pair[:-1] & pair[1:]])
+            size += len(found[-1])
             if size >= _FLUSH:
                 yield counted(found)
                 found, size = [], 0
@@ -131,7 +149,7 @@ def count_ngrams(docs: DataFrame, core: np.ndarray, least: int) -> pa.Table:
             yield counted(found)
 
     ngrams = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return ngrams.where(F.col("n") >= least).toArrow()
+    return most_frequent(ngrams.where(F.col("n") >= LEAST).checkpoint(), MOST_ARCS)
 
 
 def hashed(parts: np.ndarray) -> np.ndarray:
@@ -146,23 +164,23 @@ def learn(docs: DataFrame, counts: DataFrame) -> Model:
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    table = counts.where(F.col("n") >= COMMON * total).toArrow()
+    table = most_frequent(counts, MOST_TOKENS)
     common, ns = table["token"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(common)
     common, ns = common[order], ns[order]
     if not total:
         return Model(0, 0, discount, common, ns, [Arcs(common, np.zeros(0), np.zeros(0))] * ORDER)
-    core = common[ns >= CORE * total]
-    ngrams = count_ngrams(docs, core, max(LEAST, int(np.ceil(FREQUENT * total))))
-    codes, found = ngrams["code"].to_numpy(), ngrams["n"].to_numpy()
-    base = len(core) + 1
+    pairs = count_ngrams(docs, common)
+    triples = count_ngrams(docs, common, np.sort(pairs["code"].to_numpy()))
+    codes, found = (np.concatenate([own[name].to_numpy() for own in (pairs, triples)]) for name in ("code", "n"))
+    base = len(common) + 1
     single = np.log10((ns - discount) / total)
     orders = [Arcs(common, single, np.zeros(len(common)))]
     before = ns
     for length in range(2, ORDER + 1):
         own = (codes >= base ** (length - 1)) & (codes < base**length)
         parts = np.stack([codes[own] // base**power % base - 1 for power in range(length - 1, -1, -1)], axis=1)
-        parts = core[parts] if len(parts) else np.zeros((0, length), np.uint64)
+        parts = common[parts] if len(parts) else np.zeros((0, length), np.uint64)
         history, known = _found(orders[-1].keys, hashed(parts[:, :-1]) if length > 2 else parts[:, 0])
         # An arc starts at a state, so its history must be one.
         parts, n, history = parts[known], found[own][known], history[known]
