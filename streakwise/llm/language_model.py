@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakwise.llm.words import hash_words, split_words, text_slices, windows
+from streakwise.llm.words import hash_words, split_words, text_slices, window_hash, windows
 
 MOST_TOKENS = 1 << 20
 MOST_ARCS = 3 << 19
@@ -149,13 +149,21 @@ def count_ngrams(docs: DataFrame, common: np.ndarray, pairs: np.ndarray | None =
             yield counted(found)
 
     ngrams = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return most_frequent(ngrams.where(F.col("n") >= LEAST).checkpoint(), MOST_ARCS)
+    repeated = ngrams.where(F.col("n") >= LEAST).checkpoint()
+    shared.destroy()  # the driver need not keep it until the session ends
+    return most_frequent(repeated, MOST_ARCS)
 
 
-def hashed(parts: np.ndarray) -> np.ndarray:
-    """Hashes of n-grams given as rows of token hashes, as ``windows`` makes them."""
-    length = parts.shape[1]
-    return windows(parts.reshape(-1), np.arange(0, parts.size + 1, length), length)[0]
+def backoffs(history: np.ndarray, chance: np.ndarray, lower: np.ndarray, states: int) -> np.ndarray:
+    """The weight of failing after each state, given its arcs' chances and those of the same tokens in the shorter history."""
+    left, rest = 1 - np.bincount(history, chance, states), 1 - np.bincount(history, lower, states)
+    weights = np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12))
+    return np.where(np.bincount(history, minlength=states) > 0, weights, 0.0)
+
+
+def arcs_of(keys: np.ndarray, chance: np.ndarray, backoff: np.ndarray) -> Arcs:
+    order = np.argsort(keys)
+    return Arcs(keys[order], np.log10(chance)[order], backoff[order])
 
 
 def learn(docs: DataFrame, counts: DataFrame) -> Model:
@@ -170,35 +178,27 @@ def learn(docs: DataFrame, counts: DataFrame) -> Model:
     common, ns = common[order], ns[order]
     if not total:
         return Model(0, 0, discount, common, ns, [Arcs(common, np.zeros(0), np.zeros(0))] * ORDER)
-    pairs = count_ngrams(docs, common)
-    triples = count_ngrams(docs, common, np.sort(pairs["code"].to_numpy()))
-    codes, found = (np.concatenate([own[name].to_numpy() for own in (pairs, triples)]) for name in ("code", "n"))
     base = len(common) + 1
-    single = np.log10((ns - discount) / total)
-    orders = [Arcs(common, single, np.zeros(len(common)))]
-    before = ns
-    for length in range(2, ORDER + 1):
-        own = (codes >= base ** (length - 1)) & (codes < base**length)
-        parts = np.stack([codes[own] // base**power % base - 1 for power in range(length - 1, -1, -1)], axis=1)
-        parts = common[parts] if len(parts) else np.zeros((0, length), np.uint64)
-        history, known = _found(orders[-1].keys, hashed(parts[:, :-1]) if length > 2 else parts[:, 0])
-        # An arc starts at a state, so its history must be one.
-        parts, n, history = parts[known], found[own][known], history[known]
-        chance = (n - discount) / before[history]
-        shorter, there = _found(orders[-1].keys, hashed(parts[:, 1:]) if length > 2 else parts[:, 1])
-        lower = np.where(there, orders[-1].weight[shorter], 0.0) if len(n) else np.zeros(0)
-        if length > 2 and len(n):
-            last, middle = _found(common, parts[:, 2])[0], _found(common, parts[:, 1])[0]
-            lower = np.where(there, lower, orders[0].backoff[middle] + single[last])
-        size = len(orders[-1].keys)
-        left = 1 - np.bincount(history, chance, size)
-        rest = 1 - np.bincount(history, 10**lower, size)
-        backoff = np.where(np.bincount(history, minlength=size) > 0, np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12)), 0.0)
-        orders[-1] = orders[-1]._replace(backoff=backoff)
-        keys = hashed(parts)
-        order = np.argsort(keys)
-        orders.append(Arcs(keys[order], np.log10(chance)[order], np.zeros(len(keys))))
-        before = n[order]
+    pairs = count_ngrams(docs, common)
+    codes, n = pairs["code"].to_numpy(), pairs["n"].to_numpy()
+    order = np.argsort(codes)
+    codes, n = codes[order], n[order]
+    first, last = codes // base - 1, codes % base - 1
+    single = (ns - discount) / total
+    double = (n - discount) / ns[first]
+    orders = [Arcs(common, np.log10(single), backoffs(first, double, single[last], len(common)))]
+    keys = window_hash(common[first], common[last])
+    del pairs, order, first, last
+
+    triples = count_ngrams(docs, common, codes)
+    own, chance = triples["code"].to_numpy(), triples["n"].to_numpy() - discount
+    # Both pairs in a triple are arcs themselves: its history, and the arc it falls back to.
+    history, shorter = np.searchsorted(codes, own // base), np.searchsorted(codes, own % base**2)
+    chance /= n[history]
+    orders.append(arcs_of(keys, double, backoffs(history, chance, double[shorter], len(codes))))
+    del keys, history, shorter
+    keys = window_hash(*(common[own // base**power % base - 1] for power in (2, 1, 0)))
+    orders.append(arcs_of(keys, chance, np.zeros(len(keys))))
     return Model(total, distinct, discount, common, ns, orders)
 
 

@@ -93,6 +93,15 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return mixed(rolled[inside]), np.flatnonzero(inside)
 
 
+def window_hash(*words: np.ndarray) -> np.ndarray:
+    """The hashes ``windows`` gives to windows whose first, second, ... words have these hashes."""
+    rolled = np.zeros(len(words[0]), np.uint64)
+    for own in words:
+        rolled *= _ODD
+        rolled += own
+    return mixed(rolled)
+
+
 def rows_of(offsets: np.ndarray) -> np.ndarray:
     """The row each word belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

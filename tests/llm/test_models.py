@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import random
 from collections import Counter
@@ -75,6 +76,41 @@ def test_base_scores(documents, texts):
         assert row.score < 0
 
 
+def test_scores_equal_a_plain_backoff_model(documents, texts):
+    """The score against the chances of a discounted backoff model, computed token by token from its counts."""
+    lines = [["<end>", *words_of((text or "").lower()), "<end>"] for text in texts.values()]
+    one = Counter(token for line in lines for token in line[1:])
+    two = Counter(pair for line in lines for pair in zip(line, line[1:]))
+    three = Counter(triple for line in lines for triple in zip(line, line[1:], line[2:]))
+    for ngrams in (two, three):
+        for ngram in [ngram for ngram, n in ngrams.items() if n < language_model.LEAST]:
+            del ngrams[ngram]
+    total = sum(one.values())
+    singles = Counter(one.values())
+    discount = singles[1] / (singles[1] + 2 * singles[2])
+    after: dict[tuple, list] = {}
+    for ngram in [*two, *three]:
+        after.setdefault(ngram[:-1], []).append(ngram[-1])
+
+    def chance(history: tuple, token: str) -> float:
+        if not history:
+            return (one[token] - discount) / total
+        counts, before = (two, one[history[0]]) if len(history) == 1 else (three, two[history])
+        if counts[(*history, token)]:
+            return (counts[(*history, token)] - discount) / before
+        own = after.get(history, [])
+        left = 1 - sum(chance(history, other) for other in own) if own else 1
+        rest = 1 - sum(chance(history[1:], other) for other in own) if own else 1
+        return chance(history[1:], token) * left / rest
+
+    chance = functools.cache(chance)
+    counts = language_model.count_tokens(documents).checkpoint()
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents, language_model.learn(documents, counts), counts).collect()}
+    for i, line in zip(texts, lines, strict=True):
+        want = sum(math.log10(chance(tuple(line[max(0, at - 2) : at]), line[at])) for at in range(1, len(line)))
+        assert got[i] == pytest.approx(want, rel=1e-6), i
+
+
 def test_chances_of_a_history_sum_to_one(spark):
     rows = spark.createDataFrame([("a b c a b d a b c",)] * 9 + [("c a d b rare",)] * 2 + [("once",), ("twice twice",)], "text string")
     counts = language_model.count_tokens(rows).checkpoint()
