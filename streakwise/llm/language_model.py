@@ -79,7 +79,11 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Places of ``wanted`` in ``keys``, and whether they are there."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    # Searching in order keeps to neighbouring parts of memory, which is worth the sorting.
+    order = np.argsort(wanted)
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(keys, wanted[order])
+    at = np.minimum(at, len(keys) - 1)
     return at, keys[at] == wanted
 
 
@@ -211,7 +215,10 @@ def traverse(model: Model, offsets: np.ndarray, tokens: np.ndarray) -> tuple[np.
         arcs = model.orders[length - 1]
         keys, starts = windows(tokens, offsets, length)
         ends = starts + length - 1
-        arc, there = _found(arcs.keys, keys)
+        # An arc's n-gram without its first or last token is one, too.
+        likely = known[ends - 1] & known[ends]
+        arc, there = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        arc[likely], there[likely] = _found(arcs.keys, keys[likely])
         history = ends - 1
         fail = np.where(known[history], model.orders[length - 2].backoff[state[history]], 0.0) if len(model.common) else 0.0
         weights[ends] = np.where(there, arcs.weight[arc], weights[ends] + fail) if len(arcs.keys) else weights[ends] + fail
