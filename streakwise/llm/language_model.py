@@ -8,11 +8,14 @@ A text is read once from left to right, and its score is the sum of weights on
 the way. As histories are short, the tokens before a position tell its state,
 so a whole slice of texts takes its steps at once.
 
-Every token of the corpus is counted, and the table of counts grows with it.
-Tasks get the part that fits in their memory: the ``MOST_TOKENS`` most frequent
-tokens, and for each length the ``MOST_ARCS`` most frequent n-grams of these that
-occur twice or more. Only a corpus with more of them than that loses the rarest.
-Rarer tokens of a text are looked up in the table of counts by a join.
+The model grows with the corpus: every token is counted, and every n-gram that
+occurs twice or more is an arc. A sketch of all n-grams (``repeat_sketch``) picks
+those that may be repeated, and only they are counted exactly. Tasks hold the
+most frequent arcs in memory. The rest stays in a table, where each n-gram has
+the *correction* it makes to the weight of a way that does not know it.
+Corrections add up, so what a text holds of the rest is joined to the table and
+summed for each document. ``MOST_TOKENS`` and ``MOST_ARCS`` say only how much is
+kept in memory; scores do not depend on them.
 
 Probabilities are discounted counts: what the discount takes from known tokens
 goes to a single unknown token, so that they sum to one for each history.
@@ -20,20 +23,23 @@ goes to a single unknown token, so that they sum to one for each history.
 Defined results: tokens are words in lower case (A-Z), then one end, which null
 and empty texts have too. With nothing to learn from every token is unknown and
 has the log-probability 0. Repeated rows count as often as they occur in
-training; in the result, rows with the same id and text are one row.
+training and in the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakwise.llm.words import hash_words, split_words, text_slices, window_hash, windows
+from streakwise.llm.repeat_sketch import may_repeat, sketch_repeats
+from streakwise.llm.words import hash_words, split_words, text_slices, windows
 
 MOST_TOKENS = 1 << 20
 MOST_ARCS = 3 << 19
@@ -61,7 +67,9 @@ class Model(NamedTuple):
     discount: float
     common: np.ndarray  # hashes of common tokens, in order
     counts: np.ndarray  # of the common tokens
-    orders: list[Arcs]  # by length, from one token
+    orders: list[Arcs]  # by length, from one token: the most frequent
+    corrections: DataFrame  # key, n (of single tokens), weight: all tokens and n-grams
+    repeated: Broadcast[np.ndarray]  # the sketch of n-grams
 
 
 def token_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,179 +125,221 @@ def most_frequent(table: DataFrame, most: int) -> pa.Table:
     return table.where(F.col("n") >= least).toArrow()
 
 
-def count_ngrams(docs: DataFrame, common: np.ndarray, pairs: np.ndarray | None = None) -> pa.Table:
-    """``code, n`` of repeated pairs of common tokens, or given the codes of ``pairs``, of triples made of two of them.
+def count_ngrams(docs: DataFrame, repeated: Broadcast[np.ndarray]) -> DataFrame:
+    """``length, key, history, shorter, n`` of each n-gram that occurs ``LEAST`` times or more.
 
-    A code is a number in base ``len(common) + 1``, so its tokens can be told from it.
+    ``history`` is the n-gram without its last token, ``shorter`` the one without its first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((common, pairs))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-            codes, counts = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+        def counted(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            lengths, keys, history, shorter = (np.concatenate(own) for own in zip(*found, strict=True))
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            hashes = [pa.array(own.view(np.int64)) for own in (keys, history[first], shorter[first])]
+            return pa.RecordBatch.from_arrays([pa.array(lengths[first]), *hashes, pa.array(counts)], names)
 
-        common, kept = shared.value
-        base = len(common) + 1
-        found, size = [], 0
+        names, found, size = ["length", "key", "history", "shorter", "n"], [], 0
         for batch in text_slices(batches):
             offsets, tokens = token_sequence(batch.column("text"))
-            at, known = _found(common, tokens)
-            codes = np.where(known, at + 1, 0)
-            first = np.zeros(len(tokens), bool)
-            first[offsets[:-1]] = True
-            pair = (codes[:-1] > 0) & (codes[1:] > 0) & ~first[1:]
-            own = codes[:-1] * base + codes[1:]
-            if kept is None:
-                found.append(own[pair])
-            else:
-                pair[pair] = _found(kept, own[pair])[1]
-                found.append((own[:-1] * base + codes[2:])[pair[:-1] & pair[1:]])
-            size += len(found[-1])
+            parts, likely = tokens, np.ones(len(tokens), bool)
+            for length in range(2, ORDER + 1):
+                keys, starts = windows(tokens, offsets, length)
+                ends = starts + length - 1
+                # An n-gram is no more frequent than its parts.
+                some = likely[ends - 1] & likely[ends]
+                some[some] = may_repeat(repeated.value, keys[some])
+                keys, ends = keys[some], ends[some]
+                found.append((np.full(len(keys), length, np.int32), keys, parts[ends - 1], parts[ends]))
+                size += len(keys)
+                parts, likely = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), bool)
+                parts[ends], likely[ends] = keys, True
             if size >= _FLUSH:
                 yield counted(found)
                 found, size = [], 0
         if size:
             yield counted(found)
 
-    ngrams = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    repeated = ngrams.where(F.col("n") >= LEAST).checkpoint()
-    shared.destroy()  # the driver need not keep it until the session ends
-    return most_frequent(repeated, MOST_ARCS)
+    ngrams = docs.select("text").mapInArrow(count, "length int, key long, history long, shorter long, n long")
+    own = ["length", "key", "history", "shorter"]
+    return ngrams.groupBy(*own).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
 
 
-def backoffs(history: np.ndarray, chance: np.ndarray, lower: np.ndarray, states: int) -> np.ndarray:
-    """The weight of failing after each state, given its arcs' chances and those of the same tokens in the shorter history."""
-    left, rest = 1 - np.bincount(history, chance, states), 1 - np.bincount(history, lower, states)
-    weights = np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12))
-    return np.where(np.bincount(history, minlength=states) > 0, weights, 0.0)
+def lengthen(states: DataFrame, ngrams: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+    """``states`` with the ``backoff`` of each, and the arcs that ``ngrams``, one token longer, lead on from them.
 
-
-def arcs_of(keys: np.ndarray, chance: np.ndarray, backoff: np.ndarray) -> Arcs:
-    order = np.argsort(keys)
-    return Arcs(keys[order], np.log10(chance)[order], backoff[order])
+    Both have ``key, n, chance, correction``. The tables hold each n-gram once,
+    so a frequent history has no more rows than there are distinct tokens.
+    """
+    history = states.select(F.col("key").alias("history"), F.col("n").alias("_n"))
+    shorter = states.select(F.col("key").alias("shorter"), F.col("chance").alias("_lower"))
+    arcs = (
+        ngrams.join(history, "history")
+        .join(shorter, "shorter")
+        .select("key", "history", "n", ((F.col("n") - discount) / F.col("_n")).alias("chance"), "_lower")
+        .checkpoint()
+    )
+    left = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-12))
+    fails = arcs.groupBy("history").agg(F.log10(left("chance") / left("_lower")).alias("backoff"))
+    # Without the arc, its token would cost the failure and the chance after the shorter history.
+    correction = F.log10("chance") - F.col("backoff") - F.log10("_lower")
+    arcs = arcs.join(fails, "history").select("key", "n", "chance", correction.alias("correction"))
+    states = states.join(fails.withColumnRenamed("history", "key"), "key", "left")
+    return states.withColumn("backoff", F.coalesce("backoff", F.lit(0.0))).checkpoint(), arcs.checkpoint()
 
 
 def learn(docs: DataFrame, counts: DataFrame) -> Model:
     """The automaton learned from the ``text`` of ``docs``, whose tokens have these ``counts``."""
+
+    def ngram_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in text_slices(batches):
+            offsets, tokens = token_sequence(batch.column("text"))
+            for length in range(2, ORDER + 1):
+                yield windows(tokens, offsets, length)[0]
+
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    table = most_frequent(counts, MOST_TOKENS)
-    common, ns = table["token"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(common)
-    common, ns = common[order], ns[order]
-    if not total:
-        return Model(0, 0, discount, common, ns, [Arcs(common, np.zeros(0), np.zeros(0))] * ORDER)
-    base = len(common) + 1
-    pairs = count_ngrams(docs, common)
-    codes, n = pairs["code"].to_numpy(), pairs["n"].to_numpy()
-    order = np.argsort(codes)
-    codes, n = codes[order], n[order]
-    first, last = codes // base - 1, codes % base - 1
-    single = (ns - discount) / total
-    double = (n - discount) / ns[first]
-    orders = [Arcs(common, np.log10(single), backoffs(first, double, single[last], len(common)))]
-    keys = window_hash(common[first], common[last])
-    del pairs, order, first, last
-
-    triples = count_ngrams(docs, common, codes)
-    own, chance = triples["code"].to_numpy(), triples["n"].to_numpy() - discount
-    # Both pairs in a triple are arcs themselves: its history, and the arc it falls back to.
-    history, shorter = np.searchsorted(codes, own // base), np.searchsorted(codes, own % base**2)
-    chance /= n[history]
-    orders.append(arcs_of(keys, double, backoffs(history, chance, double[shorter], len(codes))))
-    del keys, history, shorter
-    keys = window_hash(*(common[own // base**power % base - 1] for power in (2, 1, 0)))
-    orders.append(arcs_of(keys, chance, np.zeros(len(keys))))
-    return Model(total, distinct, discount, common, ns, orders)
-
-
-def traverse(model: Model, offsets: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(weights, counts, common)`` of each token: the weight lacks what a token that isn't common adds itself."""
+    repeated = sketch_repeats(docs, ngram_hashes)
+    ngrams = count_ngrams(docs, repeated).checkpoint()
+    chance = (F.col("n") - discount) / F.lit(float(total))
+    longest = counts.select(F.col("token").alias("key"), "n", chance.alias("chance"), F.log10(chance).alias("correction"))
+    tables = []
+    for length in range(2, ORDER + 1):
+        states, longest = lengthen(longest, ngrams.where(F.col("length") == length), discount)
+        tables.append(states)
+    tables.append(longest.withColumn("backoff", F.lit(0.0)))
+
+    orders, corrections = [], None
+    for length, table in enumerate(tables, 1):
+        kept = most_frequent(table.select("key", "n", "chance", "backoff"), MOST_TOKENS if length == 1 else MOST_ARCS)
+        keys = kept["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        orders.append(Arcs(keys[order], np.log10(kept["chance"].to_numpy())[order], kept["backoff"].to_numpy()[order]))
+        if length == 1:
+            ns = kept["n"].to_numpy()[order]
+        # Whatever a text goes through is a history, too; nothing follows an end, whose backoff is that of the first one.
+        n = F.col("n") if length == 1 else F.lit(0).cast("long")
+        own = table.select("key", n.alias("n"), (F.col("correction") + F.col("backoff")).alias("weight"))
+        corrections = own if corrections is None else corrections.union(own)
+    return Model(total, distinct, discount, orders[0].keys, ns, orders, corrections, repeated)
+
+
+def traverse(
+    model: Model, offsets: np.ndarray, tokens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """``(weights, counts, common, steps)`` of a way through the arcs in memory.
+
+    The weights lack what tokens and n-grams outside the memory correct. For
+    each length from two, ``steps`` has the n-grams, where they end, and which
+    of them are arcs in memory.
+    """
     at, common = _found(model.common, tokens)
     weights = np.where(common, model.orders[0].weight[at], 0.0) if len(model.common) else np.zeros(len(tokens))
-    state, known = at, common
+    state, known, steps = at, common, []
     for length in range(2, ORDER + 1):
-        arcs = model.orders[length - 1]
+        arcs, backoff = model.orders[length - 1], model.orders[length - 2].backoff
         keys, starts = windows(tokens, offsets, length)
         ends = starts + length - 1
-        # An arc's n-gram without its first or last token is one, too.
+        # An arc in memory is used only if its n-gram without the first or last token is there, too.
         likely = known[ends - 1] & known[ends]
         arc, there = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
         arc[likely], there[likely] = _found(arcs.keys, keys[likely])
         history = ends - 1
-        fail = np.where(known[history], model.orders[length - 2].backoff[state[history]], 0.0) if len(model.common) else 0.0
-        weights[ends] = np.where(there, arcs.weight[arc], weights[ends] + fail) if len(arcs.keys) else weights[ends] + fail
+        fail = np.where(known[history], backoff[state[history]], 0.0) if len(backoff) else 0.0
+        weights[ends] += fail
+        weights[ends[there]] = arcs.weight[arc[there]]
         state, known = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
         state[ends], known[ends] = arc, there
-        if not len(arcs.keys):
-            break
+        steps.append((keys, ends, there))
     counts = np.where(common, model.counts[at], 0) if len(model.common) else np.zeros(len(tokens), np.int64)
-    return weights, counts, common
+    return weights, counts, common, steps
+
+
+def _per_text(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(rows, keys, times)``: the distinct keys of each row and how often it has them."""
+    order = np.lexsort((keys, rows))
+    rows, keys = rows[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    new = np.flatnonzero(new)
+    return rows[new], keys[new], np.diff(np.append(new, len(keys)))
 
 
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of each of ``docs`` (``doc_id, text``).
 
     ``base_score`` is the log-probability with one added to every count.
     """
+    total, distinct, discount, common, counts, orders, corrections, repeated = model
     # Broadcast values are plain data: tasks know this module's classes only from functions.
-    shared = docs.sparkSession.sparkContext.broadcast((*model[:-1], [tuple(own) for own in model.orders]))
-    total, distinct, discount = model.tokens, model.distinct, model.discount
+    shared = docs.sparkSession.sparkContext.broadcast((common, counts, [tuple(own) for own in orders]))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *plain, orders = shared.value
-        model = Model(*plain, [Arcs(*own) for own in orders])
+        common, counts, orders = shared.value
+        model = Model(total, distinct, discount, common, counts, [Arcs(*own) for own in orders], None, None)
         for batch in text_slices(batches):
+            count = batch.num_rows
             offsets, tokens = token_sequence(batch.column("text"))
-            weights, seen, common = traverse(model, offsets, tokens)
+            weights, seen, common, steps = traverse(model, offsets, tokens)
             scored = np.ones(len(tokens), bool)
             scored[offsets[:-1]] = False
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            sums = lambda values, own: np.bincount(rows[own], values[own], batch.num_rows)
+            rows = np.repeat(np.arange(count), np.diff(offsets))
+            sums = lambda values, own: np.bincount(rows[own], values[own], count).astype(float)
             base = np.log10((seen + 1) / (total + distinct + 1))
             rare = scored & ~common
-            order = np.lexsort((tokens[rare], rows[rare]))
-            own, at = tokens[rare][order], rows[rare][order]
-            new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (at[1:] != at[:-1])])[: len(own)])
-            times = np.diff(np.append(new, len(own)))
+            word_rows, words, word_times = _per_text(rows[rare], tokens[rare])
+            asked, likely = [], np.ones(len(tokens), bool)
+            for keys, ends, there in steps:
+                some = ~there & likely[ends - 1] & likely[ends]
+                some[some] = may_repeat(repeated.value, keys[some])
+                asked.append((rows[ends[some]], keys[some]))
+                likely = np.zeros(len(tokens), bool)
+                likely[ends[there | some]] = True
+            gram_rows, grams, gram_times = _per_text(*(np.concatenate(own) for own in zip(*asked, strict=True)))
+            none = np.zeros(len(words) + len(grams), np.int64)
+            texts, own = np.zeros(count, np.int64), batch.column("_text")
             # A text's own row joins nothing; its key spreads these rows.
-            whole, none = np.zeros(batch.num_rows, np.int64), np.zeros(len(new))
             parts = [
-                np.concatenate([batch.column("_key").to_numpy(), own[new].view(np.int64)]),
-                np.concatenate([whole, times]),
-                np.concatenate([np.diff(offsets) - 1, np.zeros(len(new), np.int64)]),
-                np.concatenate([sums(np.ones(len(tokens)), scored & common).astype(np.int64), np.zeros(len(new), np.int64)]),
+                np.concatenate([own.to_numpy(), words.view(np.int64), grams.view(np.int64)]),
+                np.concatenate([texts, word_times, gram_times]),
+                np.concatenate([texts, word_times, np.zeros(len(grams), np.int64)]),
+                np.concatenate([np.diff(offsets) - 1, none]),
+                np.concatenate([sums(np.ones(len(tokens)), scored & common).astype(np.int64), none]),
                 np.concatenate([sums(base, scored & common), none]),
                 np.concatenate([sums(weights, scored), none]),
             ]
-            rows = pa.array(np.concatenate([np.arange(batch.num_rows), at[new]]))
+            ids = pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(none), batch.column("doc_id").type)])
+            at = pa.array(np.concatenate([np.arange(count), word_rows, gram_rows]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("_key").take(rows), *map(pa.array, parts)],
-                ["doc_id", "_key", "token", "times", "tokens", "known", "base", "weight"],
+                [ids, own.take(at), *map(pa.array, parts)],
+                ["doc_id", "_text", "key", "times", "words", "tokens", "known", "base", "weight"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    read_once = docs.select("doc_id", "text", F.xxhash64("text").alias("_key")).mapInArrow(
-        read, f"doc_id {kind}, _key long, token long, times long, tokens long, known long, base double, weight double"
+    read_once = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_text")).mapInArrow(
+        read,
+        f"doc_id {kind}, _text long, key long, times long, words long, tokens long, known long, base double, weight double",
     )
-    n = F.coalesce("n", F.lit(0))
-    chance = F.when(n > 0, (n - discount) / total).otherwise(discount * distinct / total) if total else F.lit(1.0)
+    n, correction = F.coalesce("n", F.lit(0)), F.col("_correction")
+    unknown = math.log10(discount * distinct / total) if total else 0.0
     copies = F.count_if(F.col("tokens") > 0)
     per_row = lambda value: F.sum(value) / copies
-    known: Column = F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)
     return (
-        read_once.join(counts, "token", "left")
-        .groupBy("doc_id", "_key")
+        read_once.join(corrections.withColumnRenamed("weight", "_correction"), "key", "left")
+        .groupBy("_text")
         .agg(
+            F.max("doc_id").alias("doc_id"),
             per_row("tokens").cast("long").alias("n_tokens"),
-            per_row(F.when(F.col("times") > 0, known).otherwise(F.col("known"))).cast("long").alias("n_known"),
-            per_row(F.col("base") + F.col("times") * F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
-            per_row(F.col("weight") + F.col("times") * F.log10(chance)).alias("score"),
+            per_row(F.col("known") + F.when(n > 0, F.col("words")).otherwise(0)).cast("long").alias("n_known"),
+            per_row(F.col("base") + F.col("words") * F.log10((n + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
+            per_row(
+                F.col("weight") + F.when(correction.isNull(), F.col("words") * unknown).otherwise(F.col("times") * correction)
+            ).alias("score"),
+            copies.cast("int").alias("_copies"),
         )
-        .drop("_key")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+        .drop("_text", "_copies", "_copy")
     )
 
 
@@ -303,7 +353,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     counts = count_tokens(training).checkpoint()
     model = learn(training, counts)
-    return score_texts(docs, model, counts).select(
+    return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -68,7 +68,7 @@ def test_base_scores(documents, texts):
     model = language_model.learn(documents, counts)
     seen = Counter(token for own in tokens.values() for token in own)
     assert (model.tokens, model.distinct) == (sum(seen.values()), len(seen))
-    for row in language_model.score_texts(documents, model, counts).collect():
+    for row in language_model.score_texts(documents, model).collect():
         own = tokens[row.doc_id]
         base = sum(math.log10((seen[token] + 1) / (model.tokens + model.distinct + 1)) for token in own)
         assert (row.n_tokens, row.n_known) == (len(own), len(own))
@@ -76,8 +76,11 @@ def test_base_scores(documents, texts):
         assert row.score < 0
 
 
-def test_scores_equal_a_plain_backoff_model(documents, texts):
-    """The score against the chances of a discounted backoff model, computed token by token from its counts."""
+@pytest.mark.parametrize(("most_tokens", "most_arcs"), [(language_model.MOST_TOKENS, language_model.MOST_ARCS), (90, 40), (0, 0)])
+def test_scores_equal_a_plain_backoff_model(documents, texts, monkeypatch, most_tokens, most_arcs):
+    """The score against a discounted backoff model computed token by token, whatever part of the model is in memory."""
+    monkeypatch.setattr(language_model, "MOST_TOKENS", most_tokens)
+    monkeypatch.setattr(language_model, "MOST_ARCS", most_arcs)
     lines = [["<end>", *words_of((text or "").lower()), "<end>"] for text in texts.values()]
     one = Counter(token for line in lines for token in line[1:])
     two = Counter(pair for line in lines for pair in zip(line, line[1:]))
@@ -105,7 +108,7 @@ def test_scores_equal_a_plain_backoff_model(documents, texts):
 
     chance = functools.cache(chance)
     counts = language_model.count_tokens(documents).checkpoint()
-    got = {r.doc_id: r.score for r in language_model.score_texts(documents, language_model.learn(documents, counts), counts).collect()}
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents, language_model.learn(documents, counts)).collect()}
     for i, line in zip(texts, lines, strict=True):
         want = sum(math.log10(chance(tuple(line[max(0, at - 2) : at]), line[at])) for at in range(1, len(line)))
         assert got[i] == pytest.approx(want, rel=1e-6), i
@@ -123,7 +126,7 @@ def test_chances_of_a_history_sum_to_one(spark):
         total = 0.0
         for token in [*vocabulary, np.uint64(12345)]:
             line = np.array([*history, token], np.uint64)
-            weights, _, common = language_model.traverse(model, np.array([0, len(line)]), line)
+            weights, _, common, _ = language_model.traverse(model, np.array([0, len(line)]), line)
             total += 10 ** (weights[-1] + (0 if common[-1] else unknown))
         assert total == pytest.approx(1, abs=1e-6)
 
@@ -136,7 +139,15 @@ def test_pipeline_without_labels(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(8))
 
 
+def test_repeated_rows_are_all_scored(spark):
+    rows = spark.createDataFrame([(1, "a b a b")] * 3 + [(None, "a b")] * 2 + [(2, "a b")], "doc_id long, text string")
+    model = language_model.learn(rows, language_model.count_tokens(rows).checkpoint())
+    got = language_model.score_texts(rows, model).collect()
+    assert Counter(r.doc_id for r in got) == {1: 3, None: 2, 2: 1}
+    assert len({(r.n_tokens, round(r.score, 9)) for r in got}) == 2
+
+
 def test_nothing_to_learn(documents, no_documents):
     counts = language_model.count_tokens(no_documents).checkpoint()
     model = language_model.learn(no_documents, counts)
-    assert all(r.score == 0 and r.n_known == 0 for r in language_model.score_texts(documents, model, counts).collect())
+    assert all(r.score == 0 and r.n_known == 0 for r in language_model.score_texts(documents, model).collect())
