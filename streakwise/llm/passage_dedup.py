@@ -7,8 +7,9 @@ sketch never underestimates, so no repeated window is lost.
 
 The second pass moves columns, not rows: a task sends each bucket of the hash
 range one list of windows. Of a window that one task finds in several
-documents only the first document is sent, the others being copies already, so
-a passage that fills the corpus meets in a bucket once for each task at most.
+documents only the first has to be compared with those of other tasks. The
+others are copies already and go to a bucket by document, so a passage that fills
+the corpus meets in its own bucket only once each time a task sends its windows.
 
 Windows are compared by 64-bit hashes: among a billion distinct windows two
 share a hash with a probability of 3 %.
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakwise.llm.repeat_sketch import may_repeat, sketch_repeats
-from streakwise.llm.words import hash_words, rows_of, split_words, text_slices, windows
+from streakwise.llm.words import hash_words, mixed, rows_of, split_words, text_slices, windows
 
 WINDOW = 13
 
@@ -53,12 +54,8 @@ def _by_document(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.Re
     )
 
 
-def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``_id, _key, starts``: where windows start that a smaller ``_id`` holds too.
-
-    ``docs`` has ``_id``, ``_key`` (a hash of the text) and ``text``; ``starts``
-    are 4-byte word positions. A document can have several rows.
-    """
+def find_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+    """The windows of ``docs`` that may be repeated, as lists for each bucket; those of settled copies have no ``hashes``."""
 
     def window_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
@@ -76,7 +73,8 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             copies = np.zeros(len(ids), bool)
             copies[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
             # The upper half of a hash deals it to a bucket; within one, windows stay in document order, which packs well.
-            target = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            dealt = np.where(copies, mixed(ids.view(np.uint64) + keys.view(np.uint64)), hashes)
+            target = ((dealt >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(target, kind="stable")
             hashes, ids, keys, starts, target, copies = (v[order] for v in (hashes, ids, keys, starts, target, copies))
             for settled in (False, True):
@@ -108,6 +106,16 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         if count:
             yield from sent(found)
 
+    return docs.mapInArrow(find, _FOUND)
+
+
+def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+    """``_id, _key, starts``: where windows start that a smaller ``_id`` holds too.
+
+    ``docs`` has ``_id``, ``_key`` (a hash of the text) and ``text``; ``starts``
+    are 4-byte word positions. A document can have several rows.
+    """
+
     def compare(group: pa.Table) -> pa.Table:
         settled = pc.is_null(group["hashes"])
         removed = []
@@ -130,7 +138,7 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         schema = pa.schema([("_id", pa.int64()), ("_key", pa.int64()), ("starts", pa.binary())])
         return pa.Table.from_batches(removed, schema)
 
-    return docs.mapInArrow(find, _FOUND).groupBy("bucket").applyInArrow(compare, _REMOVED)
+    return find_repeated(docs, size).groupBy("bucket").applyInArrow(compare, _REMOVED)
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:

@@ -25,6 +25,23 @@ def test_passages(documents, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].text) == (len(words_of(text)), len(cut), " ".join(left))
 
 
+def test_a_passage_in_every_document_fills_no_single_bucket(spark):
+    """Bucket sizes while one passage is in all documents; the rest of each text is its own."""
+    passage = " ".join(f"shared{k}" for k in range(13))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{k}" for k in range(3))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "_id long, text string").select("_id", F.xxhash64("text").alias("_key"), "text")
+    sizes = [
+        r.n
+        for r in passage_dedup.find_repeated(docs.coalesce(2))
+        .groupBy("bucket")
+        .agg((F.sum(F.octet_length("ids")) / 8).cast("long").alias("n"))
+        .collect()
+    ]
+    # The sketch may take a few windows for repeated that are not.
+    assert len(rows) <= sum(sizes) < 1.02 * len(rows)
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_lines(documents, texts):
     seen, pairs = set(), set()
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents).collect()}
