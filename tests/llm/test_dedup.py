@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from streakwise.llm import jaccard_join, line_dedup, passage_dedup
+from streakwise.llm import jaccard_join, line_dedup, passage_dedup, repeat_sketch
 from tests.llm.conftest import words_of
 
 
@@ -106,3 +106,18 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, documents, no_documents)
         assert operator(no_documents).count() == 0
     extra = documents.withColumn("n_lines", F.lit("clash"))
     assert line_dedup.remove_repeated_lines(extra).schema["n_lines"].dataType.simpleString() == "bigint"
+
+
+def test_shingles_of_one_class_are_not_joined(spark):
+    """Even if the sketch took them all for repeated."""
+    rows = [(rep, 3, [own, 100 + own, 7], [0, 1, 2]) for rep, own in [(1, 10), (2, 20), (3, 20)]]
+    classes = spark.createDataFrame(rows, "rep long, n long, shingles array<long>, places array<int>")
+    found = {(r.shingle, r.own.rep, r.leader.rep) for r in jaccard_join.shared_shingles(classes).collect()}
+    assert found == {(7, 1, 1), (7, 2, 1), (7, 3, 1), (20, 2, 2), (20, 3, 2), (120, 2, 2), (120, 3, 2)}
+
+
+def test_groups_with_a_sketch_too_small_for_the_texts(documents, monkeypatch):
+    want = {tuple(r) for r in jaccard_join.similar_groups(documents).collect()}
+    monkeypatch.setattr(repeat_sketch, "MAX_BITS", 8)
+    monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", 0)
+    assert {tuple(r) for r in jaccard_join.similar_groups(documents).collect()} == want
