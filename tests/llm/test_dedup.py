@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from streakwise.llm import jaccard_join, line_dedup, passage_dedup, repeat_sketch
+from streakwise.llm.words import hash_words, split_words
 from tests.llm.conftest import words_of
 
 
@@ -121,3 +123,17 @@ def test_groups_with_a_sketch_too_small_for_the_texts(documents, monkeypatch):
     monkeypatch.setattr(repeat_sketch, "MAX_BITS", 8)
     monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", 0)
     assert {tuple(r) for r in jaccard_join.similar_groups(documents).collect()} == want
+
+
+def test_a_full_sketch_still_finds_hashes_that_occur_once(spark, monkeypatch):
+    monkeypatch.setattr(repeat_sketch, "MAX_BITS", 10)
+    once = [f"word{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(" ".join([*once[at::4], "twice"]),) for at in range(4)], "text string")
+
+    def word_hashes(batches):
+        for batch in batches:
+            yield hash_words(split_words(batch.column("text"))[1])
+
+    sketch = repeat_sketch.sketch_repeats(docs, word_hashes).value
+    assert repeat_sketch.may_repeat(sketch, hash_words(pa.array(["twice"]))).all()
+    assert (~repeat_sketch.may_repeat(sketch, hash_words(pa.array(once)))).mean() > 0.02
