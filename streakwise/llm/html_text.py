@@ -8,8 +8,10 @@ on pages in a language without listed common words, length is enough. Short
 blocks stay open. In the second pass each open block takes the label of its
 nearest decided neighbour, of two as near that of the next, as a heading does.
 
-If a page has an article element with text, only its blocks are judged, and
-those that nothing decides are in. A class may call the frame of a whole page a
+If a page has an article element with text, only its blocks are judged, and all
+of them that are text are in. Of its blocks made of links, those in a row are a
+menu; a single one, such as a linked title, is open and takes the label of its
+nearest decided neighbour like any other. A class may call the frame of a whole page a
 sidebar or a search page, so such a name does not count for an article in that
 part, nor if the page would be left without text.
 
@@ -193,12 +195,16 @@ def settled(labels: list[bool | None]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The page's main text, a line for each block."""
     found = list(blocks(page or ""))
-    article = [block for block in found if block.article and block.out == _IN and not _made_of_links(block)]
-    if article:
+    article = [block for block in found if block.article and block.out == _IN]
+    links = [_made_of_links(block) for block in article]
+    if not all(links):
+        menus = [own and (before or after) for before, own, after in zip([False, *links[:-1]], links, [*links[1:], False], strict=True)]
         # Inside an article a low share of common words is no reason to drop a block, only not to decide by it.
-        labels = [label or None for label in judged(article)]
-        kept = settled(labels) if any(labels) else [True] * len(article)
-        return "\n".join(block.text for block, stays in zip(article, kept, strict=True) if stays)
+        labels = [False if menu else label or None for menu, label in zip(menus, judged(article), strict=True)]
+        if not any(labels):
+            labels = [False if menu else None if link else True for menu, link in zip(menus, links, strict=True)]
+        kept = settled(labels)
+        return "\n".join(block.text for block, link, stays in zip(article, links, kept, strict=True) if stays or not link)
     for allowed in (_IN, _FRAME_OUT):
         first = iter(judged([block for block in found if block.out <= allowed]))
         labels = settled([next(first) if block.out <= allowed else False for block in found])

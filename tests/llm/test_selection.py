@@ -141,3 +141,12 @@ def test_short_blocks_follow_their_nearest_neighbour():
     text, links = PARAGRAPHS["en"], "<p><a href=x>" + "More of these " * 8 + "</a></p>"
     page = f"<body>{links}<p>Near links</p><div><p>lorem</p></div>{links}<h2>Heading</h2><p>{text}</p><p>Caption</p><p>{text}</p></body>"
     assert main_text(page).split("\n") == ["Heading", text.strip(), "Caption", text.strip()]
+
+
+def test_links_in_an_article_follow_the_text_around_them():
+    text, menu = PARAGRAPHS["en"], "<ul><li><a href=x>One</a></li><li><a href=x>Two</a></li></ul>"
+    title = "<h1><a href=x>Linked title</a></h1>"
+    assert main_text(f"<article>{title}<p>{text}</p><p>Short</p>{menu}</article>").split("\n") == ["Linked title", text.strip(), "Short"]
+    assert main_text(f"<article>{title}<p>Short</p></article>") == "Linked title\nShort"
+    near_menu = f"<article><p>{text}</p><p>Short</p><p>More</p><p><a href=x>Offer</a></p><p>Ad</p>{menu}</article>"
+    assert main_text(near_menu).split("\n") == [text.strip(), "Short", "More", "Ad"]
