@@ -57,7 +57,8 @@ def merged(one: DataFrame, other: DataFrame) -> DataFrame:
     def either(both: Column, name: str) -> Column:
         return F.when(F.col("a.n") == 0, F.col(f"b.{name}")).when(F.col("b.n") == 0, F.col(f"a.{name}")).otherwise(both).alias(name)
 
-    return a.join(b, "column_name").select(
+    # The sketches are large for a table of few rows; a merge join does not send them through the driver.
+    return a.hint("merge").join(b, "column_name").select(
         "column_name",
         n.alias("n"),
         either(F.col("a.mean") + apart * F.col("b.n") / n, "mean"),

@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streakwise.plans import growing_profile
-from streakwise.sources import versions
+from streakwise.sources import csv_files, versions
 
 
 def test_profile_after_each_file(spark, tmp_path):
@@ -44,6 +45,18 @@ def test_profile_after_each_file(spark, tmp_path):
                 assert low <= high and max(low - goal, goal - high) <= max(1, 0.01 * n)
 
 
+def test_neither_lines_nor_sketches_pass_through_the_driver(spark, tmp_path):
+    file = tmp_path / "trips.csv"
+    file.write_text("tip_amount\n" + "1.5\n" * 100)
+    lines = csv_files.read_lines(spark, str(file))
+    assert len(lines.collect()) == 101
+    assert "BuildRight" in lines._jdf.queryExecution().executedPlan().toString()
+    one = growing_profile.column_profiles(spark.range(9).select(F.col("id").alias("tip_amount")), ["tip_amount"])
+    both = growing_profile.merged(one, one)
+    assert both.first().n == 18
+    assert both.collect() and "Broadcast" not in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_old_versions_of_this_run_are_removed(spark, tmp_path):
     path = str(tmp_path / "table")
     versions.create_versions(spark, path, "a int")
