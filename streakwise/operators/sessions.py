@@ -34,6 +34,9 @@ from streakwise.functions.times import epoch_millis, millis_to_timestamp
 
 MILLIS_PER_MINUTE = 60_000
 
+# What one task merges while it holds the sessions of several gaps.
+ROWS_PER_TASK = 200_000
+
 KINDS = ("count", "rows", "sum", "avg", "min", "max")
 
 
@@ -221,8 +224,9 @@ def sessionize_gaps(
 
     Slots as wide as the smallest gap lie within one session for every gap, so
     rows are aggregated once; only the slots are numbered and merged once for
-    each gap. Columns: ``gap_ms``, the keys, ``session_start``, ``session_end``
-    and the measures.
+    each gap. A task holds the sessions of all gaps, so the number of tasks grows
+    with that of the rows, which are counted first. Columns: ``gap_ms``, the
+    keys, ``session_start``, ``session_end`` and the measures.
     """
     if not gaps_ms or min(gaps_ms) <= 0:
         raise ValueError("gaps must be positive")
@@ -233,6 +237,7 @@ def sessionize_gaps(
         .select(*keys, epoch_millis(time_col).alias("_t"), *inputs)
         .groupBy(*keys, _slot(F.col("_t"), min(gaps_ms)).alias("_slot"))
         .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), *partial)
+        .repartition(df.count() // ROWS_PER_TASK + 1, *keys)
     )
     by_key = Window.partitionBy(*keys).orderBy("_first")
     pause = F.col("_first") - F.lag("_last").over(by_key)

@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streakwise import trips as T
-from streakwise.operators.sessions import Measure, label_sessions, minutes, sessionize
+from streakwise.operators import sessions
+from streakwise.operators.sessions import Measure, label_sessions, minutes, sessionize, sessionize_gaps
 
 BASE = dt.datetime(2019, 10, 1)
 
@@ -183,3 +184,11 @@ def test_labels_keep_other_columns(spark):
     rows = spark.createDataFrame([(1, at(0), "a"), (1, None, "b")], "_key0 int, session_id timestamp, note string")
     got = label_sessions(rows.withColumnRenamed("_key0", "who"), ["who"], "session_id", minutes(5))
     assert [(r.note, r.session_end) for r in got.orderBy("note").collect()] == [("a", at(5)), ("b", None)]
+
+
+def test_sessions_of_several_gaps_spread_over_more_tasks_with_more_rows(spark, monkeypatch):
+    rows = [(at(7 * i), at(7 * i), i % 5, 1, 1, 1.0, 1.0) for i in range(200)]
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 10)
+    found = sessionize_gaps(trips_df(spark, rows), T.KEYS, "lpep_dropoff_datetime", [minutes(5), minutes(35)], [Measure("n", "rows")])
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted((r.gap_ms, r.n) for r in found.collect()) == [(minutes(5), 1)] * 200 + [(minutes(35), 40)] * 5
