@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +44,19 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name.rsplit("/", 1)[-1][0] not in "._")
 
 
+def text_lines(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The lines of a folder's text files in the order of their names, from a local copy of one file at a time."""
+    with tempfile.TemporaryDirectory() as made:
+        copy = os.path.join(os.path.realpath(made), "lines.txt")
+        for name in data_files(spark, folder):
+            fs, located = file_system(spark, name)
+            # the copy has no checksum file, and the original stays
+            fs.copyToLocalFile(False, located, file_system(spark, f"file://{copy}")[1], True)
+            with open(copy, encoding="utf-8", newline="\n") as lines:
+                for line in lines:
+                    yield line.removesuffix("\n")
+
+
 def date_in_turn(spark: SparkSession, files: list[str]) -> None:
     """Give each file a modification time later than that of the file before it.
 

@@ -38,3 +38,12 @@ def test_overflowing_passenger_sum_is_an_error(spark):
 def test_every_message_of_a_batch_is_printed(spark, capsys):
     sinks.print_batch(spark.range(50).selectExpr("concat('message ', id) value"), 0)
     assert capsys.readouterr().out.split("\n") == [*(f"message {i}" for i in range(50)), ""]
+
+
+def test_printed_lines_are_no_results_of_tasks(spark, capsys, monkeypatch, tmp_path):
+    lines = spark.range(0, 3000, numPartitions=3).selectExpr("concat('Zürich ', id) value")
+    for fetch in ("collect", "toLocalIterator", "toPandas", "toArrow"):
+        monkeypatch.setattr(type(lines), fetch, lambda *_, **__: pytest.fail("rows went to the driver as results"))
+    sinks.print_beside(f"{tmp_path}/state")(lines, 0)
+    assert capsys.readouterr().out.splitlines() == [f"Zürich {i}" for i in range(3000)]
+    assert not list(tmp_path.iterdir())
