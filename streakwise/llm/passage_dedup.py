@@ -40,9 +40,36 @@ _PER_BUCKET = 8_000_000  # characters of text for each bucket of the hash range
 _LAST = 2**63 - 1
 
 _FOUND = "bucket int, ids binary, keys binary, starts binary, hashes binary"
+_PACKED = "share int, ids binary, keys binary, counts binary, starts binary"
 _REMOVED = "_id long, _key long, starts binary"
 
 
+def _buckets(docs: DataFrame) -> int:
+    return 32 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // _PER_BUCKET
+
+
+def _dealt(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each hash, by its upper half."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def _by_share(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, shares: int) -> pa.RecordBatch:
+    """One row for each share of the documents: its documents, how many starts each has, and these starts."""
+    target = _dealt(mixed(ids.view(np.uint64) + keys.view(np.uint64)), shares)
+    order = np.lexsort((starts, keys, ids, target))
+    ids, keys, starts, target = (values[order] for values in (ids, keys, starts, target))
+    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
+    full, first = np.unique(target[new], return_index=True)
+    ends = np.append(new, len(ids))
+    documents = (ids[new], keys[new], np.diff(ends).astype(np.int32))
+    lists = [[own.tobytes() for own in np.split(values, first[1:])] for values in documents]
+    lists.append([own.tobytes() for own in np.split(starts, ends[first[1:]])])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full, pa.int32()), *(pa.array(own, pa.binary()) for own in lists)],
+        ["share", "ids", "keys", "counts", "starts"],
+    )
+
+
 def _by_document(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """One row for each document, with its starts."""
     order = np.lexsort((keys, ids))
@@ -54,7 +81,7 @@ def _by_document(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.Re
     )
 
 
-def find_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def find_repeated(docs: DataFrame, size: int = WINDOW, buckets: int | None = None) -> DataFrame:
     """The windows of ``docs`` that may be repeated, as lists for each bucket; those of settled copies have no ``hashes``."""
 
     def window_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -63,7 +90,7 @@ def find_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             yield windows(hash_words(words), offsets, size)[0]
 
     sketch = sketch_repeats(docs, window_hashes)
-    buckets = 32 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // _PER_BUCKET
+    buckets = buckets or _buckets(docs)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +99,9 @@ def find_repeated(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
             copies = np.zeros(len(ids), bool)
             copies[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
-            # The upper half of a hash deals it to a bucket; within one, windows stay in document order, which packs well.
+            # Within a bucket, windows stay in document order, which packs well.
             dealt = np.where(copies, mixed(ids.view(np.uint64) + keys.view(np.uint64)), hashes)
-            target = ((dealt >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            target = _dealt(dealt, buckets)
             order = np.argsort(target, kind="stable")
             hashes, ids, keys, starts, target, copies = (v[order] for v in (hashes, ids, keys, starts, target, copies))
             for settled in (False, True):
@@ -113,8 +140,14 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``_id, _key, starts``: where windows start that a smaller ``_id`` holds too.
 
     ``docs`` has ``_id``, ``_key`` (a hash of the text) and ``text``; ``starts``
-    are 4-byte word positions. A document can have several rows.
+    are 4-byte word positions. A document has one row, or none.
+
+    The windows of a document are compared in many buckets. Each bucket sends what
+    it finds as one list for a share of the documents, not as a row for each
+    document, of which there would be more with every bucket.
     """
+    buckets = _buckets(docs)
+    shares = (buckets + 32) // 2
 
     def compare(group: pa.Table) -> pa.Table:
         settled = pc.is_null(group["hashes"])
@@ -134,11 +167,20 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 later = order[ids[order] > ids[order][new][np.cumsum(new) - 1]]
                 ids, keys, starts = ids[later], keys[later], starts[later]
             if len(ids):
-                removed.append(_by_document(ids, keys, starts))
-        schema = pa.schema([("_id", pa.int64()), ("_key", pa.int64()), ("starts", pa.binary())])
-        return pa.Table.from_batches(removed, schema)
+                removed.append((ids, keys, starts))
+        removed = [np.concatenate(own) for own in zip(*removed, strict=True)]
+        schema = pa.schema([("share", pa.int32()), *((name, pa.binary()) for name in ("ids", "keys", "counts", "starts"))])
+        return pa.Table.from_batches([_by_share(*removed, shares)] if removed else [], schema)
+
+    def gather(group: pa.Table) -> pa.Table:
+        ids, keys, counts, starts = (
+            np.frombuffer(b"".join(group[name].to_pylist()), kind)
+            for name, kind in (("ids", np.int64), ("keys", np.int64), ("counts", np.int32), ("starts", np.int32))
+        )
+        return pa.Table.from_batches([_by_document(np.repeat(ids, counts), np.repeat(keys, counts), starts)])
 
-    return find_repeated(docs, size).groupBy("bucket").applyInArrow(compare, _REMOVED)
+    packed = find_repeated(docs, size, buckets).groupBy("bucket").applyInArrow(compare, _PACKED)
+    return packed.groupBy("share").applyInArrow(gather, _REMOVED)
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -149,9 +191,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         F.xxhash64("text").alias("_key"),
         "text",
     )
-    lists = repeated_starts(keyed.select("_id", "_key", "text"), size).groupBy("_id", "_key").agg(
-        F.collect_list("starts").alias("starts")
-    )
+    lists = repeated_starts(keyed.select("_id", "_key", "text"), size)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -159,7 +199,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             change = np.zeros(len(words) + 1, np.int64)
             for row, own in enumerate(batch.column("starts").to_pylist()):
                 if own:
-                    starts = np.unique(np.frombuffer(b"".join(own), np.int32)) + offsets[row]
+                    starts = np.unique(np.frombuffer(own, np.int32)) + offsets[row]
                     change[starts] += 1
                     np.subtract.at(change, starts + size, 1)
             kept = np.cumsum(change)[:-1] == 0

@@ -44,6 +44,14 @@ def test_a_passage_in_every_document_fills_no_single_bucket(spark):
     assert max(sizes) < 3 * sum(sizes) / len(sizes)
 
 
+def test_a_document_gets_one_row_however_many_buckets_find_its_copies(spark):
+    passage = " ".join(f"shared{k}" for k in range(60))
+    docs = spark.range(40, numPartitions=4).select(F.col("id").alias("_id"), F.col("id").alias("_key"), F.lit(passage).alias("text"))
+    found = {r._id: len(r.starts) // 4 for r in passage_dedup.repeated_starts(docs).collect()}
+    assert found == dict.fromkeys(range(1, 40), 48)
+    assert passage_dedup.repeated_starts(docs).count() == 39
+
+
 def test_lines(documents, texts):
     seen, pairs = set(), set()
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents).collect()}
