@@ -1,17 +1,17 @@
 """A stored table of all streaks that each day's trips bring up to date, late ones included.
 
 A late trip may lengthen a streak, join two or start a new one, so nothing is
-ever final. Still, neither old messages nor the whole table are read again:
+ever final. Still, neither old messages nor the whole table are read again, and
+only what changes is written:
 
-* The table is partitioned by the day on which streaks start. New trips can only
-  touch streaks that start on their own days or, as the longest streak so far
-  tells, a little earlier. Only these partitions are read and written anew.
 * Streaks are stored with sums and counts that can be added up, so two streaks
   merge without their trips.
-* Each step writes its partitions into a folder of its own. A small versioned
-  index tells for each start day which step holds it; writing the index finishes
-  the step. A step that failed before can be repeated, and repeating a finished
-  one changes nothing.
+* A step looks up the streaks that its trips touch and writes what becomes of
+  them, with the new ones, into a folder of its own. What a streak was before
+  lies within the bounds of what it became, so readers can tell the two apart.
+* A small versioned index names the finished steps; writing it finishes a step.
+  A step that failed before can be repeated, and repeating a finished one
+  changes nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ STREAK_SCHEMA = (
     "pu_location int, do_location int, session_start timestamp, session_end timestamp, trip_count bigint, "
     "total_passengers bigint, total_distance double, total_tips double, tips_given bigint, days array<date>"
 )
-INDEX_SCHEMA = "start_day date, step date, longest_ms bigint"
+INDEX_SCHEMA = "step date"
+# Ranges of days in one filter; with more, neighbouring ones are read as one.
+MOST_RANGES = 40
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -56,8 +58,40 @@ def merge_streaks(streaks: DataFrame) -> DataFrame:
     ).drop("_streak")
 
 
-def _stored(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(f"{STREAK_SCHEMA}, step date, start_day date").parquet(f"{store}/streaks")
+def latest_streaks(streaks: DataFrame) -> DataFrame:
+    """The rows of ``streaks`` that no later step has replaced: each of those before lies within one of these."""
+    by_pair = Window.partitionBy(*T.KEY_NAMES).orderBy("session_start", F.desc("session_end"), F.desc("step"))
+    reached = F.max("session_end").over(by_pair.rowsBetween(Window.unboundedPreceding, -1))
+    is_latest = F.coalesce(F.col("session_end") > reached, F.lit(True))
+    return streaks.withColumn("_latest", is_latest).where("_latest").drop("_latest")
+
+
+def day_ranges(days: set[dt.date], most: int = MOST_RANGES) -> list[tuple[dt.date, dt.date]]:
+    """First and last days of at most ``most`` ranges that hold all ``days``, parted at the longest pauses."""
+    ordered = sorted(days)
+    pauses = [i for i in range(1, len(ordered)) if (ordered[i] - ordered[i - 1]).days > 1]
+    cuts = sorted(sorted(pauses, key=lambda i: ordered[i - 1] - ordered[i])[: most - 1])
+    return [(ordered[a], ordered[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(ordered)])] if ordered else []
+
+
+def _stored(spark: SparkSession, store: str, steps: list[dt.date]) -> DataFrame:
+    stored = spark.read.schema(f"{STREAK_SCHEMA}, step date").parquet(f"{store}/streaks")
+    return stored.where(F.col("step").isin(steps))
+
+
+def _touched(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``stored`` streaks that overlap or adjoin an ``arrived`` one of their zone pair."""
+    spans = arrived.select(F.to_date("session_start").alias("first"), F.to_date("session_end").alias("last")).distinct().collect()
+    days = {span.first + dt.timedelta(days=i) for span in spans for i in range((span.last - span.first).days + 1)}
+    near = F.lit(False)
+    for first, last in day_ranges(days):
+        after = F.lit(last + dt.timedelta(days=1)).cast("timestamp")
+        near = near | ((F.col("session_end") >= F.lit(first).cast("timestamp")) & (F.col("session_start") < after))
+    new = arrived.select(*[F.col(name).alias(f"_{name}") for name in (*T.KEY_NAMES, "session_start", "session_end")])
+    touches = (F.col("session_start") <= F.col("_session_end")) & (F.col("session_end") >= F.col("_session_start"))
+    for name in T.KEY_NAMES:
+        touches = touches & F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return stored.where(near).join(new, touches, "left_semi")
 
 
 def add_day(spark: SparkSession, store: str, trips: DataFrame, step: dt.date) -> None:
@@ -73,29 +107,13 @@ def add_day(spark: SparkSession, store: str, trips: DataFrame, step: dt.date) ->
     arrived = spark.read.schema(STREAK_SCHEMA).parquet(folder)
 
     index = stored_version(spark, f"{store}/index", INDEX_SCHEMA, before=number)
-    # one entry for each day on which a streak starts
-    held = {} if index is None else {row.start_day: row for row in index.where("start_day IS NOT NULL").collect()}
-    longest = max((row.longest_ms for row in held.values()), default=0)
-    back = F.make_dt_interval(secs=F.lit(longest / 1000))
-    spans = arrived.select(F.to_date(F.col("session_start") - back).alias("first"), F.to_date("session_end").alias("last")).distinct().collect()
-    touched = {span.first + dt.timedelta(days=i) for span in spans for i in range((span.last - span.first).days + 1)}
-
-    before = [(day, held[day].step) for day in sorted(touched & set(held))]
-    if before:
-        here = F.broadcast(spark.createDataFrame(before, "start_day date, step date"))
-        days, steps = ([pair[i] for pair in before] for i in (0, 1))
-        old = _stored(spark, store).where(F.col("start_day").isin(days) & F.col("step").isin(steps))
-        arrived = arrived.unionByName(old.join(here, ["start_day", "step"], "left_semi").drop("start_day", "step"))
-    merged = merge_streaks(arrived).withColumn("start_day", F.to_date("session_start"))
-    written = f"{store}/streaks/step={step}"
-    merged.repartition("start_day", F.pmod(F.hash(*T.KEY_NAMES), F.lit(16))).write.mode("overwrite").partitionBy("start_day").parquet(written)
-
-    length = F.unix_millis("session_end") - F.unix_millis("session_start")
-    fresh = spark.read.schema(f"{STREAK_SCHEMA}, start_day date").parquet(written).groupBy("start_day").agg(F.max(length).alias("longest"))
-    entries = [(day, row.step, row.longest_ms) for day, row in held.items() if day not in touched]
-    entries += [(row.start_day, step, row.longest) for row in fresh.collect()]
-    entries.append((None, step, 0))  # shows that the step is finished, even if there is no streak yet
-    write_version(spark.createDataFrame(entries, INDEX_SCHEMA), f"{store}/index", number)
+    steps = [] if index is None else [row.step for row in index.collect()]
+    if steps:
+        old = latest_streaks(_touched(_stored(spark, store, steps), arrived))
+        arrived = arrived.unionByName(old.drop("step"))
+    # in order of time, so that later steps can skip most of a file
+    merge_streaks(arrived).sortWithinPartitions("session_start").write.mode("overwrite").parquet(f"{store}/streaks/step={step}")
+    write_version(spark.createDataFrame([(own,) for own in [*steps, step]], INDEX_SCHEMA), f"{store}/index", number)
 
 
 def current_streaks(spark: SparkSession, store: str) -> DataFrame:
@@ -103,7 +121,7 @@ def current_streaks(spark: SparkSession, store: str) -> DataFrame:
     index = stored_version(spark, f"{store}/index", INDEX_SCHEMA)
     if index is None:
         raise ValueError(f"no step into {store} has finished yet")
-    current = _stored(spark, store).join(F.broadcast(index.select("start_day", "step")), ["start_day", "step"], "left_semi")
+    current = latest_streaks(_stored(spark, store, [row.step for row in index.collect()]))
     passengers = narrowed(F.col("total_passengers"), Measure("total_passengers", "rows", cast="int"))
     span_ms = F.unix_millis("session_end") - F.unix_millis("session_start")
     return current.select(

@@ -56,3 +56,28 @@ def test_an_unfinished_step_can_be_repeated(spark, tmp_path, monkeypatch):
     for _ in range(2):
         streak_table.add_day(spark, store, trips, dt.date(2030, 5, 2))
     assert [(r.trip_count, r.delivery_days) for r in streak_table.current_streaks(spark, store).collect()] == [(2, 2)]
+
+
+def test_a_step_writes_only_the_streaks_it_changes(spark, tmp_path):
+    store = str(tmp_path / "streaks")
+    trip = lambda minute, pair=1: (BASE, BASE + dt.timedelta(minutes=minute), pair, 1, 1, 1.0, 1.0)
+    steps = [
+        [trip(20 * i, pair) for i in range(30) for pair in (1, None)],
+        [trip(25), trip(30), trip(35)],  # joins two streaks
+        [trip(27), trip(601, None), trip(9000)],  # within one, after one, and a new one
+    ]
+    for day, rows in enumerate(steps):
+        streak_table.add_day(spark, store, spark.createDataFrame(rows, T.TRIP_SCHEMA), (BASE + dt.timedelta(days=day)).date())
+    written = spark.read.parquet(f"{store}/streaks").groupBy("step").count().orderBy("step").collect()
+    assert [row["count"] for row in written] == [60, 1, 3]
+    everything = spark.createDataFrame([row for rows in steps for row in rows], T.TRIP_SCHEMA)
+    current = streak_table.current_streaks(spark, store).drop("last_change", "delivery_days")
+    assert same_rows(spark_rows(current), spark_rows(T.trip_sessions(everything))) is None
+
+
+def test_day_ranges():
+    day = lambda number: dt.date(2030, 5, number)
+    days = {day(1), day(2), day(5), day(20), day(22)}
+    assert streak_table.day_ranges(days) == [(day(1), day(2)), (day(5), day(5)), (day(20), day(20)), (day(22), day(22))]
+    assert streak_table.day_ranges(days, 2) == [(day(1), day(5)), (day(20), day(22))]
+    assert streak_table.day_ranges(set()) == []
