@@ -40,15 +40,14 @@ from pyspark.sql import functions as F
 
 from streakwise.llm.repeat_sketch import may_repeat, sketch_repeats
 from streakwise.llm.words import hash_words, split_words, text_slices, windows
+from streakwise.session import write_table
+from streakwise.sources.storage import remove
 
 MOST_TOKENS = 1 << 20
 MOST_ARCS = 3 << 19
 LEAST = 2  # occurrences of an n-gram that becomes an arc
 ORDER = 3
 
-# Counts from which a table can be cut, about a fifth apart.
-_CUTS = sorted({int(1.2**power) for power in range(200)})
-
 _END = np.uint64(0x2545F4914F6CDD1D)
 _FLUSH = 2_000_000
 
@@ -120,9 +119,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 def most_frequent(table: DataFrame, most: int) -> pa.Table:
     """The rows of ``table`` with the greatest ``n``, ``most`` at most; rows with equal ``n`` stay or go together."""
-    sizes = table.agg(*[F.count_if(F.col("n") >= cut) for cut in _CUTS]).first()
-    least = next(cut for cut, size in zip(_CUTS, sizes, strict=True) if size <= most)
-    return table.where(F.col("n") >= least).toArrow()
+    level = F.floor(F.log("n") / math.log(1.2))  # about a fifth apart
+    sizes = table.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("level")).collect()
+    fitting = [row.level for row, total in zip(sizes, np.cumsum([row["size"] for row in sizes])) if total <= most]
+    return table.where(level >= fitting[-1] if fitting else F.lit(False)).toArrow()
 
 
 def count_ngrams(docs: DataFrame, repeated: Broadcast[np.ndarray]) -> DataFrame:
@@ -172,19 +172,23 @@ def lengthen(states: DataFrame, ngrams: DataFrame, discount: float) -> tuple[Dat
     """
     history = states.select(F.col("key").alias("history"), F.col("n").alias("_n"))
     shorter = states.select(F.col("key").alias("shorter"), F.col("chance").alias("_lower"))
-    arcs = (
+    chances, folder = write_table(
         ngrams.join(history, "history")
         .join(shorter, "shorter")
-        .select("key", "history", "n", ((F.col("n") - discount) / F.col("_n")).alias("chance"), "_lower")
-        .checkpoint()
+        .select("key", "history", "n", ((F.col("n") - discount) / F.col("_n")).alias("chance"), "_lower"),
+        "chances",
     )
     left = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-12))
-    fails = arcs.groupBy("history").agg(F.log10(left("chance") / left("_lower")).alias("backoff"))
+    fails = chances.groupBy("history").agg(F.log10(left("chance") / left("_lower")).alias("backoff"))
     # Without the arc, its token would cost the failure and the chance after the shorter history.
     correction = F.log10("chance") - F.col("backoff") - F.log10("_lower")
-    arcs = arcs.join(fails, "history").select("key", "n", "chance", correction.alias("correction"))
+    fails, fails_folder = write_table(fails, "backoffs")
+    arcs, _ = write_table(chances.join(fails, "history").select("key", "n", "chance", correction.alias("correction")), "arcs")
+    remove(states.sparkSession, folder)
     states = states.join(fails.withColumnRenamed("history", "key"), "key", "left")
-    return states.withColumn("backoff", F.coalesce("backoff", F.lit(0.0))).checkpoint(), arcs.checkpoint()
+    states, _ = write_table(states.withColumn("backoff", F.coalesce("backoff", F.lit(0.0))), "states")
+    remove(states.sparkSession, fails_folder)
+    return states, arcs
 
 
 def learn(docs: DataFrame, counts: DataFrame) -> Model:
@@ -201,13 +205,14 @@ def learn(docs: DataFrame, counts: DataFrame) -> Model:
     ).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
     repeated = sketch_repeats(docs, ngram_hashes)
-    ngrams = count_ngrams(docs, repeated).checkpoint()
+    ngrams, folder = write_table(count_ngrams(docs, repeated), "ngrams")
     chance = (F.col("n") - discount) / F.lit(float(total))
     longest = counts.select(F.col("token").alias("key"), "n", chance.alias("chance"), F.log10(chance).alias("correction"))
     tables = []
     for length in range(2, ORDER + 1):
         states, longest = lengthen(longest, ngrams.where(F.col("length") == length), discount)
         tables.append(states)
+    remove(docs.sparkSession, folder)
     tables.append(longest.withColumn("backoff", F.lit(0.0)))
 
     orders, corrections = [], None
@@ -351,7 +356,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     training = docs.where(~held_out)
-    counts = count_tokens(training).checkpoint()
+    counts, _ = write_table(count_tokens(training), "tokens")
     model = learn(training, counts)
     return score_texts(docs, model).select(
         "doc_id",

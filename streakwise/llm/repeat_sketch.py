@@ -19,6 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streakwise.session import write_table
+from streakwise.sources.storage import remove
+
 ROWS = 2
 MIN_BITS, MAX_BITS = 16, 28  # of a row's number of cells
 LOAD = 2  # hashes counted for each cell at most; with more, hardly any would be told to occur once
@@ -106,7 +109,9 @@ def sketch_repeats(
     parts = docs.select("text").mapInArrow(count, "part long, cells binary")
     planes = np.zeros((ROWS, (1 << bits) // 8), np.uint8)
     width = (1 << chunk_bits) // 8
-    for row in parts.groupBy("part").applyInArrow(merge, "part long, bits binary").toLocalIterator():
+    merged, folder = write_table(parts.groupBy("part").applyInArrow(merge, "part long, bits binary"), "sketch")
+    for row in merged.toLocalIterator():
         at = row.part // ROWS * width
         planes[row.part % ROWS, at : at + width] = np.frombuffer(row.bits, np.uint8)
+    remove(docs.sparkSession, folder)
     return docs.sparkSession.sparkContext.broadcast((planes, highest))

@@ -114,6 +114,22 @@ def test_scores_equal_a_plain_backoff_model(documents, texts, monkeypatch, most_
         assert got[i] == pytest.approx(want, rel=1e-6), i
 
 
+def test_most_frequent_rows(spark):
+    table = spark.createDataFrame([(i, n) for i, n in enumerate([1, 1, 1, 2, 2, 3, 50, 1000])], "key int, n long")
+    kept = {most: sorted(language_model.most_frequent(table, most)["n"].to_pylist()) for most in (0, 1, 4, 5, 7, 8)}
+    assert kept == {0: [], 1: [1000], 4: [3, 50, 1000], 5: [2, 2, 3, 50, 1000], 7: [2, 2, 3, 50, 1000], 8: [1, 1, 1, 2, 2, 3, 50, 1000]}
+
+
+def test_learning_leaves_no_shuffled_data(spark, documents):
+    """Shuffled n-grams take more disk than the texts, so they must not stay until the memory is cleaned up."""
+    stored = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    size = lambda: sum(1 for file in stored.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in file and file.endswith(".data"))
+    counts = language_model.count_tokens(documents).checkpoint()
+    before = size()
+    language_model.learn(documents, counts)
+    assert size() - before < 10  # of sums and counts, a row from each task
+
+
 def test_chances_of_a_history_sum_to_one(spark):
     rows = spark.createDataFrame([("a b c a b d a b c",)] * 9 + [("c a d b rare",)] * 2 + [("once",), ("twice twice",)], "text string")
     counts = language_model.count_tokens(rows).checkpoint()
