@@ -164,10 +164,10 @@ def count_ngrams(docs: DataFrame, repeated: Broadcast[np.ndarray]) -> DataFrame:
     return ngrams.groupBy(*own).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
 
 
-def lengthen(states: DataFrame, ngrams: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+def lengthen(states: DataFrame, ngrams: DataFrame, discount: float) -> tuple[DataFrame, DataFrame, list[str]]:
     """``states`` with the ``backoff`` of each, and the arcs that ``ngrams``, one token longer, lead on from them.
 
-    Both have ``key, n, chance, correction``. The tables hold each n-gram once,
+    Both have ``key, n, chance, correction``; the folders that hold them follow. The tables hold each n-gram once,
     so a frequent history has no more rows than there are distinct tokens.
     """
     history = states.select(F.col("key").alias("history"), F.col("n").alias("_n"))
@@ -183,12 +183,12 @@ def lengthen(states: DataFrame, ngrams: DataFrame, discount: float) -> tuple[Dat
     # Without the arc, its token would cost the failure and the chance after the shorter history.
     correction = F.log10("chance") - F.col("backoff") - F.log10("_lower")
     fails, fails_folder = write_table(fails, "backoffs")
-    arcs, _ = write_table(chances.join(fails, "history").select("key", "n", "chance", correction.alias("correction")), "arcs")
+    arcs, arcs_folder = write_table(chances.join(fails, "history").select("key", "n", "chance", correction.alias("correction")), "arcs")
     remove(states.sparkSession, folder)
     states = states.join(fails.withColumnRenamed("history", "key"), "key", "left")
-    states, _ = write_table(states.withColumn("backoff", F.coalesce("backoff", F.lit(0.0))), "states")
+    states, states_folder = write_table(states.withColumn("backoff", F.coalesce("backoff", F.lit(0.0))), "states")
     remove(states.sparkSession, fails_folder)
-    return states, arcs
+    return states, arcs, [states_folder, arcs_folder]
 
 
 def learn(docs: DataFrame, counts: DataFrame) -> Model:
@@ -208,10 +208,11 @@ def learn(docs: DataFrame, counts: DataFrame) -> Model:
     ngrams, folder = write_table(count_ngrams(docs, repeated), "ngrams")
     chance = (F.col("n") - discount) / F.lit(float(total))
     longest = counts.select(F.col("token").alias("key"), "n", chance.alias("chance"), F.log10(chance).alias("correction"))
-    tables = []
+    tables, folders = [], []
     for length in range(2, ORDER + 1):
-        states, longest = lengthen(longest, ngrams.where(F.col("length") == length), discount)
+        states, longest, written = lengthen(longest, ngrams.where(F.col("length") == length), discount)
         tables.append(states)
+        folders += written
     remove(docs.sparkSession, folder)
     tables.append(longest.withColumn("backoff", F.lit(0.0)))
 
@@ -220,13 +221,18 @@ def learn(docs: DataFrame, counts: DataFrame) -> Model:
         kept = most_frequent(table.select("key", "n", "chance", "backoff"), MOST_TOKENS if length == 1 else MOST_ARCS)
         keys = kept["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        orders.append(Arcs(keys[order], np.log10(kept["chance"].to_numpy())[order], kept["backoff"].to_numpy()[order]))
+        # No way fails after the longest n-grams, as they are no histories.
+        backoff = kept["backoff"].to_numpy()[order] if length < ORDER else np.zeros(0)
+        orders.append(Arcs(keys[order], np.log10(kept["chance"].to_numpy())[order], backoff))
         if length == 1:
             ns = kept["n"].to_numpy()[order]
         # Whatever a text goes through is a history, too; nothing follows an end, whose backoff is that of the first one.
         n = F.col("n") if length == 1 else F.lit(0).cast("long")
         own = table.select("key", n.alias("n"), (F.col("correction") + F.col("backoff")).alias("weight"))
         corrections = own if corrections is None else corrections.union(own)
+    corrections, _ = write_table(corrections, "corrections")
+    for folder in folders:
+        remove(docs.sparkSession, folder)
     return Model(total, distinct, discount, orders[0].keys, ns, orders, corrections, repeated)
 
 
