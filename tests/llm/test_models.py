@@ -130,6 +130,16 @@ def test_learning_leaves_no_shuffled_data(spark, documents):
     assert size() - before < 10  # of sums and counts, a row from each task
 
 
+def test_ngrams_are_counted_in_few_rows(spark, documents, monkeypatch):
+    """Tasks send n-grams on in a row for each share; a row for each n-gram took too much memory and disk."""
+    repeated = language_model.sketch_repeats(documents, lambda batches: iter([np.arange(2, dtype=np.uint64)]))
+    common = language_model.rank_tokens(language_model.count_tokens(documents))
+    counted = language_model.count_ngrams(documents, repeated, common, 3)
+    assert counted.count() > 100
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Aggregate" not in plan
+
+
 def test_chances_of_a_history_sum_to_one(spark):
     rows = spark.createDataFrame([("a b c a b d a b c",)] * 9 + [("c a d b rare",)] * 2 + [("once",), ("twice twice",)], "text string")
     counts = language_model.count_tokens(rows).checkpoint()
